@@ -229,3 +229,48 @@ def duplicate_icp_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_mapping_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     (icps,) = _t(spark, base_dir, "icp_master")
     return master.category_mapping_conflicts(icps)
+
+
+# Coverage and quarantine.
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values that do not resolve, per relation."""
+    from wattaudit.operators.coverage import orphan_references as orphans
+
+    return orphans(*_t(spark, base_dir, "monthly_consumption", "icp_master", "retailer_master", "price_schedule", "system_billing_detail"))
+
+
+def missing_usage_months(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Connection-months of live connections without any reading."""
+    from wattaudit.operators.coverage import missing_usage_months as missing
+
+    icps, consumption = _t(spark, base_dir, "icp_master", "monthly_consumption")
+    return missing(icps, consumption, rules)
+
+
+def quarantine_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current readings split into accepted and quarantined, with every rule broken."""
+    from wattaudit.operators.coverage import quarantine_usage as quarantine
+
+    consumption, icps, prices = _rating_inputs(spark, base_dir)
+    return quarantine(usage.current_readings(consumption), icps, prices)
+
+
+# Checks.
+
+
+def validate_tariffs(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """T01-T07 over the tariff table."""
+    from wattaudit.operators.quality import validate_tariffs as checks
+
+    (prices,) = _t(spark, base_dir, "price_schedule")
+    return checks(prices, rules)
+
+
+def validate_inputs(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """I01-I15 over retailers, connections and usage."""
+    from wattaudit.operators.quality import validate_inputs as checks
+
+    retailers, icps, consumption, prices = _t(spark, base_dir, "retailer_master", "icp_master", "monthly_consumption", "price_schedule")
+    return checks(retailers, icps, consumption, prices, rules)
