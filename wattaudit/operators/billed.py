@@ -38,9 +38,17 @@ BILL_KEYS: tuple[str, ...] = (
 )
 
 
-def distinct_lines(detail: DataFrame) -> DataFrame:
-    """Billed lines with redelivered copies removed (copies share every column)."""
-    return detail.distinct()
+def distinct_lines(detail: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Billed lines with redelivered copies removed, keeping ``columns`` (default: all).
+
+    Copies share every column and a line id never names two different lines,
+    so a distinct over the line id and the columns a job needs is the same as
+    a distinct over whole rows, with far narrower keys to hash and shuffle.
+    """
+    if columns is None:
+        return detail.distinct()
+    keep = list(dict.fromkeys(["system_line_id", *columns]))
+    return detail.select(*keep).distinct()
 
 
 # Line-level rules. Each returns a boolean column over one billed line.
@@ -77,7 +85,7 @@ def calculation_error_line(rules: AuditRules = DEFAULT_RULES) -> Column:
 def billed_totals(detail: DataFrame) -> DataFrame:
     """Per bill key: billed amount unrounded and in cents, and the number of lines."""
     total = F.sum("system_charge_unrounded")
-    return distinct_lines(detail).groupBy(*BILL_KEYS).agg(
+    return distinct_lines(detail, [*BILL_KEYS, "system_charge_unrounded"]).groupBy(*BILL_KEYS).agg(
         exact(total).alias("system_billed_amount_unrounded"),
         F.count(F.lit(1)).alias("system_line_count"),
         cents(total).alias("system_billed_amount"),
@@ -86,9 +94,9 @@ def billed_totals(detail: DataFrame) -> DataFrame:
 
 def detect_duplicate_lines(detail: DataFrame) -> DataFrame:
     """Bills on which some component was charged on two or more distinct lines."""
-    per_component = distinct_lines(detail).groupBy("consumption_id", "component_name").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_component = distinct_lines(detail, ["consumption_id", "component_name"]).groupBy(
+        "consumption_id", "component_name"
+    ).agg(F.count(F.lit(1)).alias("lines"))
     repeated = per_component.where(F.col("lines") > 1)
     return repeated.groupBy("consumption_id").agg(
         F.sum("lines").cast("bigint").alias("flagged_lines"),
@@ -98,7 +106,7 @@ def detect_duplicate_lines(detail: DataFrame) -> DataFrame:
 
 def detect_old_price(detail: DataFrame) -> DataFrame:
     """Bills with a line priced under a version other than the expected one."""
-    flagged = distinct_lines(detail).where(old_price_line())
+    flagged = distinct_lines(detail, ["consumption_id", "applied_price_year", "expected_price_year"]).where(old_price_line())
     return flagged.groupBy("consumption_id").agg(
         F.count(F.lit(1)).alias("flagged_lines"),
         F.array_sort(F.collect_set("applied_price_year")).alias("applied_years"),
@@ -107,7 +115,9 @@ def detect_old_price(detail: DataFrame) -> DataFrame:
 
 def detect_wrong_category(detail: DataFrame) -> DataFrame:
     """Bills with a line priced under a category other than the expected one."""
-    flagged = distinct_lines(detail).where(wrong_category_line())
+    flagged = distinct_lines(
+        detail, ["consumption_id", "applied_price_category_code", "expected_price_category_code"]
+    ).where(wrong_category_line())
     return flagged.groupBy("consumption_id").agg(
         F.count(F.lit(1)).alias("flagged_lines"),
         F.array_sort(F.collect_set("applied_price_category_code")).alias("applied_categories"),
@@ -116,7 +126,9 @@ def detect_wrong_category(detail: DataFrame) -> DataFrame:
 
 def detect_incorrect_days(detail: DataFrame) -> DataFrame:
     """Bills whose fixed daily charge was billed for the wrong number of days."""
-    flagged = distinct_lines(detail).where(incorrect_days_line())
+    flagged = distinct_lines(detail, ["consumption_id", "component_name", "system_quantity", "icp_days"]).where(
+        incorrect_days_line()
+    )
     difference = (F.col("system_quantity") - F.col("icp_days")).cast(T.DecimalType(13, 3))
     return flagged.groupBy("consumption_id").agg(
         F.count(F.lit(1)).alias("flagged_lines"),
@@ -127,7 +139,8 @@ def detect_incorrect_days(detail: DataFrame) -> DataFrame:
 def detect_calculation_error(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Bills with a stored charge that is not quantity x price within the tolerance."""
     gap = calculation_gap()
-    flagged = distinct_lines(detail).where(calculation_error_line(rules)).withColumn("gap", gap)
+    cols = ["consumption_id", "system_charge_unrounded", "system_quantity", "system_delivery_price"]
+    flagged = distinct_lines(detail, cols).where(calculation_error_line(rules)).withColumn("gap", gap)
     return flagged.groupBy("consumption_id").agg(
         F.count(F.lit(1)).alias("flagged_lines"),
         F.max(F.abs("gap")).cast(T.DecimalType(23, 8)).alias("max_gap"),
@@ -150,23 +163,32 @@ def root_cause(flags: dict[str, Column]) -> Column:
 def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One row per billed ``consumption_id``: totals, identity from the first line, five flags, label.
 
-    Two aggregates over the deduplicated lines: per (bill, component) — which
-    is where a repeated component shows — and per bill. Both combine map-side,
-    and the second sees at most one row per component of a bill.
+    Three grouped aggregates, each combining map-side: per line (which
+    collapses redelivered copies; the line's own attributes ride along as
+    grouping keys and the flags as integer maxima, so Spark can hash-aggregate),
+    per (bill, component) — where a repeated component shows — and per bill.
     """
-    lines = distinct_lines(detail)
-    per_component = lines.groupBy("consumption_id", "component_name").agg(
+    per_line = detail.groupBy(
+        "consumption_id", "component_name", "system_line_id", "icp_id", "retailer_id", "billing_month", "billing_period_start"
+    ).agg(
+        F.max("system_charge_unrounded").alias("charge"),
+        F.max(old_price_line().cast("int")).alias("old_price"),
+        F.max(wrong_category_line().cast("int")).alias("wrong_category"),
+        F.max(incorrect_days_line().cast("int")).alias("incorrect_days"),
+        F.max(calculation_error_line(rules).cast("int")).alias("calculation_error"),
+    )
+    per_component = per_line.groupBy("consumption_id", "component_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("system_charge_unrounded").alias("charge"),
-        F.count("system_charge_unrounded").alias("charged_lines"),
+        F.sum("charge").alias("charge"),
+        F.count("charge").alias("charged_lines"),
         F.min_by(
             F.struct("system_line_id", "icp_id", "retailer_id", "billing_month", "billing_period_start"),
             F.col("system_line_id"),
         ).alias("first_line"),
-        F.max(old_price_line().cast("int")).alias("old_price"),
-        F.max(wrong_category_line().cast("int")).alias("wrong_category"),
-        F.max(incorrect_days_line().cast("int")).alias("incorrect_days"),
-        F.max(calculation_error_line(rules).cast("int")).alias("calculation_error"),
+        F.max("old_price").alias("old_price"),
+        F.max("wrong_category").alias("wrong_category"),
+        F.max("incorrect_days").alias("incorrect_days"),
+        F.max("calculation_error").alias("calculation_error"),
     )
     per_bill = per_component.groupBy("consumption_id").agg(
         F.sum("charge").alias("charge"),
@@ -221,9 +243,9 @@ def classify_root_cause(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) ->
 def billed_line_completeness(detail: DataFrame) -> DataFrame:
     """Bills whose lines are not the six tariff components once each."""
     expected = F.array(*[F.lit(c) for c in COMPONENTS])
-    per_component = distinct_lines(detail).groupBy("consumption_id", "component_name").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_component = distinct_lines(detail, ["consumption_id", "component_name"]).groupBy(
+        "consumption_id", "component_name"
+    ).agg(F.count(F.lit(1)).alias("lines"))
     known = F.col("component_name").isin(*COMPONENTS)
     per_bill = per_component.groupBy("consumption_id").agg(
         F.sum("lines").alias("line_count"),

@@ -36,6 +36,8 @@ READING_FIELDS: tuple[str, ...] = (
     "icp_days",
 )
 MASTER_FIELDS: tuple[str, ...] = ("retailer_id", "connection_group", "control_type", "price_category_code", "region")
+# Reading columns rating carries: identity, period, quantities and the usage total.
+RATED_USAGE_COLUMNS: tuple[str, ...] = READING_FIELDS + BAND_KWH_COLUMNS + ("total_kwh",)
 
 
 def component_quantities() -> list[tuple[str, Column, str]]:
@@ -78,7 +80,7 @@ def charge_quantities(current: DataFrame) -> DataFrame:
 def enriched_readings(consumption: DataFrame, icp_master: DataFrame) -> DataFrame:
     """Current readings with the trusted master's fields; unknown or conflicting ICPs get nulls."""
     master = resolved_master(icp_master).select("icp_id", *MASTER_FIELDS)
-    return current_readings(consumption).join(master, "icp_id", "left")
+    return current_readings(consumption, RATED_USAGE_COLUMNS).join(master, "icp_id", "left")
 
 
 def priced_readings(
@@ -235,7 +237,7 @@ def effective_price_join(
     no version fully covers simply find no partner.
     """
     master = resolved_master(icp_master).select("icp_id", "retailer_id", "price_category_code")
-    readings = current_readings(consumption).join(master, "icp_id", "inner")
+    readings = current_readings(consumption, RATED_USAGE_COLUMNS).join(master, "icp_id", "inner")
     lines = explode_components(
         readings,
         ["consumption_id", "icp_id", "retailer_id", "price_category_code", "billing_month", "billing_period_start", "billing_period_end"],

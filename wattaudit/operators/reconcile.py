@@ -133,6 +133,31 @@ def reconcile_billing(
     return reconciliation(consumption, icp_master, price_schedule, detail, rules).select(*RECONCILIATION_COLUMNS)
 
 
+RECONCILIATION_SCHEMA = T.StructType(
+    [
+        T.StructField("consumption_id", T.StringType()),
+        T.StructField("presence", T.StringType()),
+        T.StructField("icp_id", T.StringType()),
+        T.StructField("retailer_id", T.StringType()),
+        T.StructField("price_category_code", T.StringType()),
+        T.StructField("billing_month", T.StringType()),
+        T.StructField("billing_period_start", T.DateType()),
+        T.StructField("price_year", T.IntegerType()),
+        T.StructField("expected_delivery_charge_unrounded", T.DecimalType(22, 8)),
+        T.StructField("expected_delivery_charge", T.DecimalType(18, 2)),
+        T.StructField("system_billed_amount_unrounded", T.DecimalType(22, 8)),
+        T.StructField("system_billed_amount", T.DecimalType(18, 2)),
+        T.StructField("system_line_count", T.LongType()),
+        T.StructField("billing_variance_unrounded", T.DecimalType(23, 8)),
+        T.StructField("billing_variance", T.DecimalType(18, 2)),
+        T.StructField("absolute_variance", T.DecimalType(18, 2)),
+        T.StructField("variance_direction", T.StringType()),
+        T.StructField("validation_status", T.StringType()),
+        T.StructField("detected_issue_type", T.StringType()),
+        T.StructField("total_kwh", T.DecimalType(12, 3)),
+    ]
+)
+
 EXCEPTION_LOG_COLUMNS: tuple[str, ...] = (
     "issue_id",
     "consumption_id",

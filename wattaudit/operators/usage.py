@@ -19,14 +19,16 @@ from wattaudit.sources.tables import MONTHLY_CONSUMPTION
 USAGE_COLUMNS: tuple[str, ...] = tuple(f.name for f in MONTHLY_CONSUMPTION.fields)
 
 
-def current_readings(consumption: DataFrame) -> DataFrame:
+def current_readings(consumption: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``consumption_id``: the reading with the latest ``received_at``.
 
     Rows equal in ``consumption_id`` and ``received_at`` are copies, so the
-    choice among ties does not matter.
+    choice among ties does not matter. ``columns`` narrows the carried row to
+    what the caller needs, which keeps the aggregation buffer small.
     """
-    latest = F.max_by(F.struct(*USAGE_COLUMNS), F.col("received_at")).alias("r")
-    return consumption.groupBy("consumption_id").agg(latest).select("r.*")
+    keep = [c for c in (columns or USAGE_COLUMNS) if c != "consumption_id"]
+    latest = F.max_by(F.struct(*keep), F.col("received_at")).alias("r")
+    return consumption.groupBy("consumption_id").agg(latest).select("consumption_id", "r.*")
 
 
 def current_usage_versions(consumption: DataFrame) -> DataFrame:

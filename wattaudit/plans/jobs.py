@@ -8,6 +8,7 @@ DataFrame; jobs that publish write through :mod:`wattaudit.plans.publish`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
 from wattaudit.operators import billed, master, rating, reconcile, reporting, tariffs, usage
@@ -274,3 +275,180 @@ def validate_inputs(spark: SparkSession, base_dir: str, rules: AuditRules = DEFA
 
     retailers, icps, consumption, prices = _t(spark, base_dir, "retailer_master", "icp_master", "monthly_consumption", "price_schedule")
     return checks(retailers, icps, consumption, prices, rules)
+
+
+# The SQL formulation.
+
+
+def _sql_session(spark: SparkSession, base_dir: str, rules: AuditRules, with_results: bool) -> None:
+    from wattaudit.plans import sql_views
+    from wattaudit.sources.tables import load_tables
+
+    tables = load_tables(spark, base_dir)
+    sql_views.register_sources(spark, tables)
+    if with_results:
+        consumption, icps, prices, detail = (
+            tables.monthly_consumption,
+            tables.icp_master,
+            tables.price_schedule,
+            tables.system_billing_detail,
+        )
+        bills = rating.rate_usage(consumption, icps, prices, rules)
+        recon = reconcile.reconcile_billing(consumption, icps, prices, detail, rules)
+        sql_views.register_results(spark, bills, recon)
+
+
+def sql_expected_bills(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bill totals from the SQL interval-join formulation."""
+    _sql_session(spark, base_dir, rules, with_results=False)
+    return spark.table("sql_expected_bills")
+
+
+def sql_data_quality(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Q01-Q07 failure counts from the SQL view."""
+    _sql_session(spark, base_dir, rules, with_results=False)
+    return spark.table("sql_data_quality")
+
+
+def reconcile_matched(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """SQL reconciliation of bills present on both sides."""
+    _sql_session(spark, base_dir, rules, with_results=True)
+    return spark.table("sql_reconciliation")
+
+
+def sql_monthly_revenue(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    _sql_session(spark, base_dir, rules, with_results=True)
+    return spark.table("sql_monthly_revenue")
+
+
+def sql_retailer_revenue(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    _sql_session(spark, base_dir, rules, with_results=True)
+    return spark.table("sql_retailer_revenue")
+
+
+def sql_parity_check(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """SQL against DataFrame results, key by key, for bill totals and the reconciliation."""
+    from wattaudit.plans import sql_views
+
+    _sql_session(spark, base_dir, rules, with_results=True)
+    return sql_views.parity_check(spark)
+
+
+# Control test.
+
+
+def _control_frames(spark: SparkSession, base_dir: str, rules: AuditRules) -> dict[str, DataFrame]:
+    from wattaudit.operators.scenarios import control_test_frames
+
+    consumption, icps, prices = _rating_inputs(spark, base_dir)
+    priced = rating.priced_readings(consumption, icps, prices, rules)
+    bills = rating.expected_bills_from_priced(priced)
+    lines = rating.lines_from_priced(priced)
+    return control_test_frames(bills, lines, tariffs.tariff_lookup(prices), rules)
+
+
+def defect_targets(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Ten clean bills per defect type, drawn repeatably and without reuse."""
+    from wattaudit.operators.scenarios import defect_targets as targets
+
+    consumption, icps, prices = _rating_inputs(spark, base_dir)
+    return targets(rating.expected_bills(consumption, icps, prices, rules), rules)
+
+
+def defect_ledger(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The control test's truth table."""
+    return _control_frames(spark, base_dir, rules)["ledger"]
+
+
+def control_test(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Detection score per defect type after injecting known defects."""
+    return _control_frames(spark, base_dir, rules)["score"]
+
+
+# Interchange, incremental maintenance and publishing runs.
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each source table written as CSV and read back under its schema, with row counts."""
+    from wattaudit.plans.workspace import fresh_folder, join_path
+    from wattaudit.sources.csv_io import round_trip
+    from wattaudit.sources.tables import SCHEMAS
+
+    folder = out_dir or fresh_folder(spark, "csv-round-trip")
+    parts = [round_trip(spark, name, read_table(spark, base_dir, name), join_path(folder, name)) for name in SCHEMAS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "table_name",
+        F.col("rows_written").cast("bigint"),
+        F.col("rows_read").cast("bigint"),
+        F.col("rows_matching").cast("bigint"),
+    )
+
+
+def usage_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The current-usage table after merging the feed batch by batch."""
+    from wattaudit.plans.incremental import usage_upsert_run
+    from wattaudit.plans.workspace import fresh_folder
+
+    (consumption,) = _t(spark, base_dir, "monthly_consumption")
+    return usage_upsert_run(spark, consumption, state_dir or fresh_folder(spark, "usage-upsert"))
+
+
+def reconcile_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The reconciliation kept current batch by batch, recomputing only touched bills."""
+    from wattaudit.plans.incremental import reconcile_upsert_run
+    from wattaudit.plans.workspace import fresh_folder
+
+    consumption, icps, prices, detail = _reconcile_inputs(spark, base_dir)
+    return reconcile_upsert_run(spark, consumption, detail, icps, prices, state_dir or fresh_folder(spark, "reconcile-upsert"), rules=rules)
+
+
+def rerun_billing_month(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = "2026-04-01 00:00:00",
+    month: str = "2026-02",
+    rules: AuditRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Publish bills from readings received before ``cutoff``, then rerun only ``month`` on all readings."""
+    from dataclasses import replace
+
+    from wattaudit.plans.publish import publish_rating
+    from wattaudit.plans.workspace import fresh_folder, join_path
+    from wattaudit.plans.workspace import read_table as read_output
+    from wattaudit.sources.tables import load_tables
+
+    folder = out_dir or fresh_folder(spark, "rerun-month")
+    tables = load_tables(spark, base_dir)
+    prior = replace(tables, monthly_consumption=tables.monthly_consumption.where(F.col("received_at") < F.to_timestamp(F.lit(cutoff))))
+    first = publish_rating(prior, folder, rules)
+    if not first.published:
+        raise RuntimeError(f"rating checks failed, nothing published: {first.failed}")
+    rerun = publish_rating(tables, folder, rules, month=month)
+    if not rerun.published:
+        raise RuntimeError(f"rating checks for {month} failed, month not replaced: {rerun.failed}")
+    schema = rating.rate_usage(tables.monthly_consumption.limit(0), tables.icp_master, tables.price_schedule, rules).schema
+    return read_output(spark, join_path(folder, "expected_bills"), schema)
+
+
+def full_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Every stage in order, stopping at the first failed gate; returns the evidence of the run."""
+    from wattaudit.plans.publish import full_audit, stage_report
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.sources.tables import load_tables
+
+    results = full_audit(spark, load_tables(spark, base_dir), out_dir or fresh_folder(spark, "full-audit"), rules)
+    return stage_report(spark, results)
+
+
+def reporting_outputs(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Publish price impact and the KPI tables with their identity checks; returns the checks."""
+    from wattaudit.plans.publish import publish_reporting, stage_report
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.sources.tables import load_tables
+
+    result = publish_reporting(load_tables(spark, base_dir), out_dir or fresh_folder(spark, "reporting"), rules)
+    return stage_report(spark, [result])
