@@ -452,3 +452,79 @@ def reporting_outputs(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     result = publish_reporting(load_tables(spark, base_dir), out_dir or fresh_folder(spark, "reporting"), rules)
     return stage_report(spark, [result])
+
+
+# Streams. Each drains everything available in the feed, then returns the maintained table.
+
+
+def _feed_glob(base_dir: str, name: str) -> str:
+    """A file-source path for one table file (the stream source watches a folder or a glob)."""
+    from wattaudit.sources.tables import table_path
+
+    return table_path(base_dir, name) + "*"
+
+
+def stream_usage_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    return feeds.stream_usage_upsert(spark, _feed_glob(base_dir, "monthly_consumption"), state_dir or fresh_folder(spark, "stream-usage"))
+
+
+def stream_rate_usage(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    icps, prices = _t(spark, base_dir, "icp_master", "price_schedule")
+    return feeds.stream_rate_usage(
+        spark, _feed_glob(base_dir, "monthly_consumption"), icps, prices, state_dir or fresh_folder(spark, "stream-rate"), rules=rules
+    )
+
+
+def stream_billed_totals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    return feeds.stream_billed_totals(spark, _feed_glob(base_dir, "system_billing_detail"), state_dir or fresh_folder(spark, "stream-billed"))
+
+
+def stream_reconcile(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    icps, prices = _t(spark, base_dir, "icp_master", "price_schedule")
+    return feeds.stream_reconcile(
+        spark,
+        _feed_glob(base_dir, "monthly_consumption"),
+        _feed_glob(base_dir, "system_billing_detail"),
+        icps,
+        prices,
+        state_dir or fresh_folder(spark, "stream-reconcile"),
+        rules=rules,
+    )
+
+
+def stream_exception_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    icps, prices = _t(spark, base_dir, "icp_master", "price_schedule")
+    return feeds.stream_reconcile(
+        spark,
+        _feed_glob(base_dir, "monthly_consumption"),
+        _feed_glob(base_dir, "system_billing_detail"),
+        icps,
+        prices,
+        state_dir or fresh_folder(spark, "stream-alerts"),
+        rules=rules,
+        with_alerts=True,
+    )
+
+
+def stream_month_usage_totals(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import feeds
+
+    return feeds.stream_month_usage_totals(
+        spark, _feed_glob(base_dir, "monthly_consumption"), state_dir or fresh_folder(spark, "stream-months"), rules=rules
+    )
