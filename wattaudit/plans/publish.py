@@ -223,6 +223,49 @@ def publish_sql_parity(spark: SparkSession, tables: BillingTables, out_dir: str,
     return StageResult("sql_parity", rows, passed, {"checks": evidence})
 
 
+def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
+    """Inject known defects, write the built lines, ledger and detection score with their checks.
+
+    S05 asks every injected impact to exceed one cent (a defect too small to
+    leave review would test nothing); R06-R08 ask that every defect type is
+    recovered with no false positive and no false negative.
+    """
+    from wattaudit.operators.scenarios import control_test_frames
+
+    priced = rating.priced_readings(tables.monthly_consumption, tables.icp_master, tables.price_schedule, rules)
+    frames = control_test_frames(
+        rating.expected_bills_from_priced(priced), rating.lines_from_priced(priced), tariffs.tariff_lookup(tables.price_schedule), rules
+    )
+    ledger = frames["ledger"].persist(StorageLevel.MEMORY_AND_DISK)
+    score = frames["score"].persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        outputs = {
+            "billed_lines": join_path(out_dir, "control_billed_lines"),
+            "defect_ledger": join_path(out_dir, "injected_exceptions"),
+            "detection": join_path(out_dir, "detection_score"),
+            "checks": join_path(out_dir, "checks", "control_test"),
+        }
+        write_table(frames["billed_lines"], outputs["billed_lines"], "billing_month")
+        write_table(ledger, outputs["defect_ledger"])
+        write_table(score, outputs["detection"])
+        checks = report(
+            row_rule_checks(ledger, [quality.RowRule("S05", "Injected impact exceeds one cent", F.abs(F.col("injected_financial_impact")) > rules.variance_tolerance)]),
+            row_rule_checks(
+                score,
+                [
+                    quality.RowRule("R06", "Every injected bill classified correctly", F.col("correctly_classified") == F.col("injected_bills")),
+                    quality.RowRule("R07", "No false positives", F.col("false_positives") == 0),
+                    quality.RowRule("R08", "No false negatives", F.col("false_negatives") == 0),
+                ],
+            ),
+        )
+        rows, passed = _gate("control_test", checks, outputs["checks"], None)
+        return StageResult("control_test", rows, passed, outputs)
+    finally:
+        ledger.unpersist()
+        score.unpersist()
+
+
 STAGES = ("tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity")
 
 
