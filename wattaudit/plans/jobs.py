@@ -528,3 +528,26 @@ def stream_month_usage_totals(spark: SparkSession, base_dir: str, state_dir: str
     return feeds.stream_month_usage_totals(
         spark, _feed_glob(base_dir, "monthly_consumption"), state_dir or fresh_folder(spark, "stream-months"), rules=rules
     )
+
+
+# Check reports as queries.
+
+
+def rating_checks(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """B01-B11: the rating invariants over the rated lines and bills, one row per check."""
+    from wattaudit.operators import master as master_ops
+    from wattaudit.operators import quality
+    from wattaudit.plans.publish import rating_frames
+    from wattaudit.sources.tables import load_tables
+
+    tables = load_tables(spark, base_dir)
+    current, lines, bills = rating_frames(tables, rules)
+    conflicts = master_ops.duplicate_icp_report(tables.icp_master).where(F.col("conflicting"))
+    conflict_check = quality.row_rule_checks(conflicts, [quality.RowRule("B11", "Connections with conflicting master rows", F.lit(False))])
+    return quality.validate_rating(current, lines, bills, rules).unionByName(quality.report(conflict_check))
+
+
+def tariff_boundary_tests(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The boundary probe dates, the version each selects and whether it is the expected one."""
+    (prices,) = _t(spark, base_dir, "price_schedule")
+    return tariffs.boundary_checks(prices, rules)
