@@ -126,3 +126,20 @@ def inclusive_days(start: Column, end: Column) -> Column:
 def sorted_strings(arr: Column) -> Column:
     """Sort an array ascending, nulls first as Spark orders them."""
     return F.array_sort(arr)
+
+
+def billing_calendar(day: Column) -> dict[str, Column]:
+    """Calendar of the month holding ``day``: start, end, length in days and YYYY-MM key."""
+    start = F.trunc(day, "month")
+    end = F.last_day(day)
+    return {
+        "month_start": start,
+        "month_end": end,
+        "month_days": F.dayofmonth(end),
+        "billing_month": month_key(day),
+    }
+
+
+def consumption_key(icp_id: Column, billing_month: Column) -> Column:
+    """The bill key: ICP, a hyphen and the month as yyyyMM."""
+    return F.concat(icp_id, F.lit("-"), F.regexp_replace(billing_month, "-", ""))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
 from wattaudit.operators import billed, master, quality, rating, reconcile, reporting, tariffs, usage
-from wattaudit.operators.quality import QualityGateError, report, row_rule_checks
+from wattaudit.operators.quality import report, row_rule_checks
 from wattaudit.plans.workspace import join_path, overwrite_partitions, write_report, write_table
 from wattaudit.sources.tables import BillingTables
 
@@ -35,14 +35,11 @@ class StageResult:
 
 
 def _gate(stage: str, checks: DataFrame, evidence_path: str, blocking: set[str] | None) -> tuple[list[dict], bool]:
-    write_report(checks, evidence_path)
-    try:
-        rows = quality.quality_gate(checks, stage, blocking)
-        return rows, True
-    except QualityGateError as err:
-        rows = [r.asDict() for r in checks.collect()]
-        del err
-        return rows, False
+    """Evaluate a report once, write it as evidence, and say whether the stage may publish."""
+    collected = checks.collect()
+    write_report(checks.sparkSession.createDataFrame(collected, checks.schema), evidence_path)
+    rows = [r.asDict() for r in collected]
+    return rows, not quality.blocking_failures(rows, blocking)
 
 
 def publish_tariff_checks(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:

@@ -27,8 +27,12 @@ def join_path(*parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite a Parquet table, partitioned by one column when given."""
-    writer = df.write.mode("overwrite")
+    """Overwrite a whole Parquet table, partitioned by one column when given.
+
+    The overwrite is static whatever the session's default, so partitions
+    absent from ``df`` are removed rather than left stale.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -138,3 +138,13 @@ class BillingTables:
 def load_tables(spark: SparkSession, base_dir: str) -> BillingTables:
     """Lazy scans of all five tables under ``base_dir``."""
     return BillingTables(**{name: read_table(spark, base_dir, name) for name in SCHEMAS})
+
+
+def load_tariffs(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Stack one file (or folder) per tariff version into one dated dimension."""
+    reader = spark.read.schema(PRICE_SCHEDULE)
+    if fmt == "csv":
+        from wattaudit.sources.csv_io import CSV_OPTIONS
+
+        reader = reader.options(**CSV_OPTIONS).option("emptyValue", "").option("mode", "FAILFAST")
+    return reader.format(fmt).load(paths)
