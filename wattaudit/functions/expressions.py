@@ -143,3 +143,44 @@ def billing_calendar(day: Column) -> dict[str, Column]:
 def consumption_key(icp_id: Column, billing_month: Column) -> Column:
     """The bill key: ICP, a hyphen and the month as yyyyMM."""
     return F.concat(icp_id, F.lit("-"), F.regexp_replace(billing_month, "-", ""))
+
+
+# The same rules as SQL expression text. A plan built from a few SQL
+# expressions costs one call into the JVM per expression, where the same
+# expression assembled from Column objects costs one per node.
+
+
+def sql_cents(x: str) -> str:
+    """Half-up to cents."""
+    return f"CAST(round({x}, 2) AS DECIMAL(18,2))"
+
+
+def sql_exact(x: str) -> str:
+    """At the engine's money type."""
+    return f"CAST({x} AS DECIMAL(22,8))"
+
+
+def sql_half_up(x: str, scale: int, precision: int = 18) -> str:
+    return f"CAST(round({x}, {scale}) AS DECIMAL({precision},{scale}))"
+
+
+def sql_sum_present(terms: list[str]) -> str:
+    """Row-wise sum skipping nulls; null when every term is null."""
+    all_null = " AND ".join(f"({t}) IS NULL" for t in terms)
+    total = " + ".join(f"coalesce({t}, 0)" for t in terms)
+    return f"CASE WHEN {all_null} THEN NULL ELSE {total} END"
+
+
+def sql_count_present(terms: list[str]) -> str:
+    return " + ".join(f"CASE WHEN ({t}) IS NULL THEN 0 ELSE 1 END" for t in terms)
+
+
+def sql_material(v: str, tolerance: Decimal) -> str:
+    """The variance when |v| > tolerance, else 0 (also for an unknown variance)."""
+    return f"CASE WHEN abs({v}) > CAST('{tolerance}' AS DECIMAL(22,8)) THEN {v} ELSE CAST(0 AS DECIMAL(22,8)) END"
+
+
+def sql_percent(num: str, den: str, scale: int = 2) -> str:
+    """100 x num / den half-up; null when den is 0 or null."""
+    ratio = f"CAST({num} AS DECIMAL(30,8)) * 100 / CAST({den} AS DECIMAL(30,8))"
+    return f"CASE WHEN CAST({den} AS DECIMAL(30,8)) <> 0 THEN {sql_half_up(ratio, scale)} END"

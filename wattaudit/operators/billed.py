@@ -160,6 +160,18 @@ def root_cause(flags: dict[str, Column]) -> Column:
     )
 
 
+def line_flags_sql(rules: AuditRules = DEFAULT_RULES) -> dict[str, str]:
+    """The four line-level rules as SQL predicates (the duplicate rule needs the bill)."""
+    recomputed = "system_quantity * system_delivery_price"
+    gap = f"CAST(system_charge_unrounded - {recomputed} AS DECIMAL(23,8))"
+    return {
+        "old_price": "NOT (applied_price_year <=> expected_price_year)",
+        "wrong_category": "NOT (applied_price_category_code <=> expected_price_category_code)",
+        "incorrect_days": f"component_name = '{FIXED_CHARGE}' AND NOT (system_quantity <=> CAST(icp_days AS DECIMAL(13,3)))",
+        "calculation_error": f"coalesce(abs({gap}) > CAST('{rules.calculation_tolerance}' AS DECIMAL(23,8)), false)",
+    }
+
+
 def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One row per billed ``consumption_id``: totals, identity from the first line, five flags, label.
 
@@ -168,62 +180,58 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
     grouping keys and the flags as integer maxima, so Spark can hash-aggregate),
     per (bill, component) — where a repeated component shows — and per bill.
     """
+    flags = line_flags_sql(rules)
     per_line = detail.groupBy(
         "consumption_id", "component_name", "system_line_id", "icp_id", "retailer_id", "billing_month", "billing_period_start"
     ).agg(
-        F.max("system_charge_unrounded").alias("charge"),
-        F.max(old_price_line().cast("int")).alias("old_price"),
-        F.max(wrong_category_line().cast("int")).alias("wrong_category"),
-        F.max(incorrect_days_line().cast("int")).alias("incorrect_days"),
-        F.max(calculation_error_line(rules).cast("int")).alias("calculation_error"),
+        F.expr("max(system_charge_unrounded)").alias("charge"),
+        *[F.expr(f"max(CAST(({rule}) AS INT))").alias(name) for name, rule in flags.items()],
     )
     per_component = per_line.groupBy("consumption_id", "component_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("charge").alias("charge"),
-        F.count("charge").alias("charged_lines"),
-        F.min_by(
-            F.struct("system_line_id", "icp_id", "retailer_id", "billing_month", "billing_period_start"),
-            F.col("system_line_id"),
+        F.expr("count(1)").alias("lines"),
+        F.expr("sum(charge)").alias("charge"),
+        F.expr("count(charge)").alias("charged_lines"),
+        F.expr(
+            "min_by(named_struct('system_line_id', system_line_id, 'icp_id', icp_id, 'retailer_id', retailer_id, "
+            "'billing_month', billing_month, 'billing_period_start', billing_period_start), system_line_id)"
         ).alias("first_line"),
-        F.max("old_price").alias("old_price"),
-        F.max("wrong_category").alias("wrong_category"),
-        F.max("incorrect_days").alias("incorrect_days"),
-        F.max("calculation_error").alias("calculation_error"),
+        *[F.expr(f"max({name})").alias(name) for name in flags],
     )
     per_bill = per_component.groupBy("consumption_id").agg(
-        F.sum("charge").alias("charge"),
-        F.sum("charged_lines").alias("charged_lines"),
-        F.sum("lines").alias("system_line_count"),
-        F.min_by(F.col("first_line"), F.col("first_line.system_line_id")).alias("first_line"),
-        (F.max((F.col("lines") > 1).cast("int")) == 1).alias("duplicate_flag"),
-        (F.max("old_price") == 1).alias("old_price_flag"),
-        (F.max("wrong_category") == 1).alias("wrong_category_flag"),
-        (F.max("incorrect_days") == 1).alias("incorrect_days_flag"),
-        (F.max("calculation_error") == 1).alias("calculation_error_flag"),
+        F.expr("sum(charge)").alias("charge"),
+        F.expr("sum(charged_lines)").alias("charged_lines"),
+        F.expr("sum(lines)").alias("system_line_count"),
+        F.expr("min_by(first_line, first_line.system_line_id)").alias("first_line"),
+        F.expr("max(CAST(lines > 1 AS INT)) = 1").alias("duplicate_flag"),
+        F.expr("max(old_price) = 1").alias("old_price_flag"),
+        F.expr("max(wrong_category) = 1").alias("wrong_category_flag"),
+        F.expr("max(incorrect_days) = 1").alias("incorrect_days_flag"),
+        F.expr("max(calculation_error) = 1").alias("calculation_error_flag"),
     )
-    flags = {
-        DUPLICATE_CONSUMPTION: F.col("duplicate_flag"),
-        OLD_PRICE_APPLIED: F.col("old_price_flag"),
-        WRONG_PRICE_CATEGORY: F.col("wrong_category_flag"),
-        INCORRECT_ICP_DAYS: F.col("incorrect_days_flag"),
-        CALCULATION_ERROR: F.col("calculation_error_flag"),
-    }
-    total = F.when(F.col("charged_lines") > 0, F.col("charge"))
-    return per_bill.select(
+    label = (
+        f"CASE WHEN calculation_error_flag THEN '{CALCULATION_ERROR}' "
+        f"WHEN incorrect_days_flag THEN '{INCORRECT_ICP_DAYS}' "
+        f"WHEN wrong_category_flag THEN '{WRONG_PRICE_CATEGORY}' "
+        f"WHEN old_price_flag THEN '{OLD_PRICE_APPLIED}' "
+        f"WHEN duplicate_flag THEN '{DUPLICATE_CONSUMPTION}' "
+        f"ELSE '{NO_ISSUE}' END"
+    )
+    total = "CASE WHEN charged_lines > 0 THEN charge END"
+    return per_bill.selectExpr(
         "consumption_id",
-        F.col("first_line.icp_id").alias("b_icp_id"),
-        F.col("first_line.retailer_id").alias("b_retailer_id"),
-        F.col("first_line.billing_month").alias("b_billing_month"),
-        F.col("first_line.billing_period_start").alias("b_billing_period_start"),
-        exact(total).alias("system_billed_amount_unrounded"),
-        cents(total).alias("system_billed_amount"),
-        F.col("system_line_count").cast("bigint").alias("system_line_count"),
+        "first_line.icp_id AS b_icp_id",
+        "first_line.retailer_id AS b_retailer_id",
+        "first_line.billing_month AS b_billing_month",
+        "first_line.billing_period_start AS b_billing_period_start",
+        f"CAST({total} AS DECIMAL(22,8)) AS system_billed_amount_unrounded",
+        f"CAST(round({total}, 2) AS DECIMAL(18,2)) AS system_billed_amount",
+        "CAST(system_line_count AS BIGINT) AS system_line_count",
         "duplicate_flag",
         "old_price_flag",
         "wrong_category_flag",
         "incorrect_days_flag",
         "calculation_error_flag",
-        root_cause(flags).alias("detected_issue_type"),
+        f"{label} AS detected_issue_type",
     )
 
 

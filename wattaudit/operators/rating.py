@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattaudit.config import BAND_COLUMNS, BAND_KWH_COLUMNS, COMPONENTS, DEFAULT_RULES, FIXED_CHARGE, AuditRules
-from wattaudit.functions.expressions import cents, count_present, dp5, exact, sum_present
+from wattaudit.functions.expressions import cents, dp5, exact, sql_cents, sql_count_present, sql_exact, sql_sum_present
 from wattaudit.operators.master import resolved_master
 from wattaudit.operators.tariffs import covers, tariff_lookup, tariff_rows, version_for_period
 from wattaudit.operators.usage import current_readings
@@ -93,15 +93,16 @@ def priced_readings(
     return readings.join(tariff_lookup(price_schedule), ["price_year", "price_category_code"], "left")
 
 
-def _price(component: str) -> Column:
-    return F.col("tariff").getItem(component).getField("delivery_price")
+def _component_sql() -> list[tuple[str, str]]:
+    """(component, quantity as SQL) for the six lines of a bill."""
+    return [(FIXED_CHARGE, "CAST(icp_days AS DECIMAL(12,3))")] + [(name, column) for name, column in BAND_COLUMNS]
 
 
 def expected_bills_from_priced(priced: DataFrame) -> DataFrame:
     """Bill totals computed on the reading row: sum of the non-null line charges."""
-    charges = [exact(qty * _price(name)) for name, qty, _ in component_quantities()]
-    prices = [_price(name) for name in COMPONENTS]
-    total = sum_present(charges)
+    prices = [f"tariff['{name}'].delivery_price" for name in COMPONENTS]
+    charges = [f"CAST({qty} * tariff['{name}'].delivery_price AS DECIMAL(22,8))" for name, qty in _component_sql()]
+    total = sql_sum_present(charges)
     return priced.select(
         "consumption_id",
         "icp_id",
@@ -113,9 +114,9 @@ def expected_bills_from_priced(priced: DataFrame) -> DataFrame:
         "billing_period_end",
         "icp_days",
         "price_year",
-        exact(total).alias("expected_delivery_charge_unrounded"),
-        count_present(prices).cast("bigint").alias("component_count"),
-        cents(total).alias("expected_delivery_charge"),
+        F.expr(sql_exact(total)).alias("expected_delivery_charge_unrounded"),
+        F.expr(f"CAST({sql_count_present(prices)} AS BIGINT)").alias("component_count"),
+        F.expr(sql_cents(total)).alias("expected_delivery_charge"),
         # Carried for reconciliation and reporting; dropped by rate_usage.
         "total_kwh",
         *BAND_KWH_COLUMNS,

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattaudit.config import DEFAULT_RULES, ISSUE_STATUS_OPEN, AuditRules
-from wattaudit.functions.expressions import (
-    cents,
-    lookup,
-    priority,
-    validation_status,
-    variance_direction,
-)
+from wattaudit.functions.expressions import lookup, priority
 from wattaudit.functions.sequence import format_id, with_sequence
 from wattaudit.operators.billed import billed_bills
 from wattaudit.operators.rating import expected_bills
@@ -48,15 +42,19 @@ RECONCILIATION_COLUMNS: tuple[str, ...] = (
 
 def judge(df: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Add variance, direction and status from the two unrounded totals."""
-    variance = (F.col("system_billed_amount_unrounded") - F.col("expected_delivery_charge_unrounded")).cast(
-        T.DecimalType(23, 8)
-    )
-    return df.withColumn("billing_variance_unrounded", variance).withColumns(
+    tol = f"CAST('{rules.variance_tolerance}' AS DECIMAL(22,8))"
+    v = "billing_variance_unrounded"
+    return df.withColumn(
+        v, F.expr("CAST(system_billed_amount_unrounded - expected_delivery_charge_unrounded AS DECIMAL(23,8))")
+    ).withColumns(
         {
-            "billing_variance": cents(F.col("billing_variance_unrounded")),
-            "absolute_variance": cents(F.abs(F.col("billing_variance_unrounded"))),
-            "variance_direction": variance_direction(F.col("billing_variance_unrounded"), rules.variance_tolerance),
-            "validation_status": validation_status(F.col("billing_variance_unrounded"), rules.variance_tolerance),
+            "billing_variance": F.expr(f"CAST(round({v}, 2) AS DECIMAL(18,2))"),
+            "absolute_variance": F.expr(f"CAST(round(abs({v}), 2) AS DECIMAL(18,2))"),
+            "variance_direction": F.expr(
+                f"CASE WHEN {v} IS NULL THEN NULL WHEN {v} > {tol} THEN 'Overbilled' "
+                f"WHEN {v} < -{tol} THEN 'Underbilled' ELSE 'No material variance' END"
+            ),
+            "validation_status": F.expr(f"CASE WHEN abs({v}) <= {tol} THEN 'PASS' ELSE 'REVIEW' END"),
         }
     )
 
@@ -70,21 +68,20 @@ def reconcile_frames(expected: DataFrame, billed: DataFrame, rules: AuditRules =
     e = expected.withColumn("_exp", F.lit(True))
     b = billed.withColumn("_bil", F.lit(True))
     joined = e.join(b, "consumption_id", "full")
-    has_e = F.col("_exp").isNotNull()
-    has_b = F.col("_bil").isNotNull()
 
-    def side(name: str):
-        return F.when(has_e, F.col(name)).otherwise(F.col(f"b_{name}"))
+    def side(name: str) -> str:
+        return f"CASE WHEN _exp IS NOT NULL THEN {name} ELSE b_{name} END AS {name}"
 
     extra = ["region"] if "region" in expected.columns else []
-    out = joined.select(
+    out = joined.selectExpr(
         "consumption_id",
-        F.when(has_e & has_b, "both").when(has_e, "expected_only").otherwise("billed_only").alias("presence"),
-        side("icp_id").alias("icp_id"),
-        side("retailer_id").alias("retailer_id"),
+        "CASE WHEN _exp IS NOT NULL AND _bil IS NOT NULL THEN 'both' "
+        "WHEN _exp IS NOT NULL THEN 'expected_only' ELSE 'billed_only' END AS presence",
+        side("icp_id"),
+        side("retailer_id"),
         "price_category_code",
-        side("billing_month").alias("billing_month"),
-        side("billing_period_start").alias("billing_period_start"),
+        side("billing_month"),
+        side("billing_period_start"),
         "price_year",
         "expected_delivery_charge_unrounded",
         "expected_delivery_charge",

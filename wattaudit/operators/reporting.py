@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattaudit.config import BAND_COLUMNS, DEFAULT_RULES, FIXED_CHARGE, PRICE_IMPACT_BASIS, AuditRules
-from wattaudit.functions.expressions import cents, dp5, exact, half_up, material, percent, sum_present
+from wattaudit.functions.expressions import (
+    cents,
+    dp5,
+    exact,
+    material,
+    percent,
+    sql_cents,
+    sql_half_up,
+    sql_material,
+    sql_percent,
+    sum_present,
+)
 from wattaudit.functions.sizing import TARIFF_ROW_BOUND, bounded_broadcast
 from wattaudit.sources.tables import QTY
 
@@ -39,33 +50,33 @@ def performance_kpis(recon: DataFrame, dims: list[str], rules: AuditRules = DEFA
     Sums are exact and rounded only after aggregation; a null dimension value
     is a group of its own.
     """
-    m = material(F.col("billing_variance_unrounded"), rules.variance_tolerance)
+    m = sql_material("billing_variance_unrounded", rules.variance_tolerance)
     agg = recon.groupBy(*dims).agg(
-        F.count(F.lit(1)).alias("bill_count"),
-        F.sum("total_kwh").alias("kwh"),
-        F.sum("expected_delivery_charge_unrounded").alias("exp"),
-        F.sum("system_billed_amount_unrounded").alias("sys"),
-        F.sum(m).alias("net"),
-        F.sum(F.abs(m)).alias("abs"),
-        F.sum(F.greatest(m, F.lit(0))).alias("over"),
-        F.sum(F.greatest(-m, F.lit(0))).alias("under"),
-        F.count_if(F.col("validation_status") == "REVIEW").alias("exception_count"),
-        F.count_if(F.col("validation_status") == "PASS").alias("passed_bill_count"),
+        F.expr("count(1)").alias("bill_count"),
+        F.expr("sum(total_kwh)").alias("kwh"),
+        F.expr("sum(expected_delivery_charge_unrounded)").alias("exp"),
+        F.expr("sum(system_billed_amount_unrounded)").alias("sys"),
+        F.expr(f"sum({m})").alias("net"),
+        F.expr(f"sum(abs({m}))").alias("abs"),
+        F.expr(f"sum(greatest({m}, 0))").alias("over"),
+        F.expr(f"sum(greatest(-({m}), 0))").alias("under"),
+        F.expr("count_if(validation_status = 'REVIEW')").alias("exception_count"),
+        F.expr("count_if(validation_status = 'PASS')").alias("passed_bill_count"),
     )
-    return agg.select(
-        *dims,
-        F.col("bill_count").cast("bigint").alias("bill_count"),
-        half_up(F.col("kwh"), 3).alias("total_consumption_kwh"),
-        cents(F.col("exp")).alias("expected_revenue"),
-        cents(F.col("sys")).alias("system_billed_revenue"),
-        cents(F.col("net")).alias("net_billing_variance"),
-        cents(F.col("abs")).alias("total_absolute_variance"),
-        cents(F.col("over")).alias("overbilled_amount"),
-        cents(F.col("under")).alias("underbilled_amount"),
-        F.col("exception_count").cast("bigint").alias("exception_count"),
-        F.col("passed_bill_count").cast("bigint").alias("passed_bill_count"),
-        percent(F.col("passed_bill_count"), F.col("bill_count")).alias("billing_accuracy_rate_pct"),
-        percent(F.col("exception_count"), F.col("bill_count")).alias("exception_rate_pct"),
+    return agg.selectExpr(
+        *[f"`{d}`" for d in dims],
+        "CAST(bill_count AS BIGINT) AS bill_count",
+        f"{sql_half_up('kwh', 3)} AS total_consumption_kwh",
+        f"{sql_cents('exp')} AS expected_revenue",
+        f"{sql_cents('sys')} AS system_billed_revenue",
+        f"{sql_cents('net')} AS net_billing_variance",
+        f"{sql_cents('abs')} AS total_absolute_variance",
+        f"{sql_cents('over')} AS overbilled_amount",
+        f"{sql_cents('under')} AS underbilled_amount",
+        "CAST(exception_count AS BIGINT) AS exception_count",
+        "CAST(passed_bill_count AS BIGINT) AS passed_bill_count",
+        f"{sql_percent('passed_bill_count', 'bill_count')} AS billing_accuracy_rate_pct",
+        f"{sql_percent('exception_count', 'bill_count')} AS exception_rate_pct",
     )
 
 
