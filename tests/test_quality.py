@@ -83,3 +83,24 @@ def test_orphans_missing_months_and_quarantine(spark):
     gaps = missing_usage_months(icps, feed)
     assert gaps.where(F.col("icp_id") == "ICP1").count() == 11  # live all twelve months, read once
     assert gaps.where(F.col("icp_id") == "ICP3").count() == 0  # conflicting: left out
+
+
+def test_named_row_rules_pass_and_fail(spark):
+    df = spark.createDataFrame(
+        [
+            (Decimal("1.0"), Decimal("2.0"), Decimal("3.0"), dt.date(2026, 4, 1), dt.date(2026, 4, 30), 30, "kWh", "$/kWh", "Simulated"),
+            (None, Decimal("2.0"), Decimal("3.5"), dt.date(2026, 4, 1), dt.date(2026, 4, 30), 31, "kWh", "$/con/day", "Real"),
+            (Decimal("-1.0"), Decimal("1.0"), Decimal("0.0"), dt.date(2026, 4, 1), dt.date(2026, 4, 1), 1, "connection days", "$/con/day", "Simulated"),
+        ],
+        "a decimal(12,3), b decimal(12,3), t decimal(12,3), s date, e date, d int, qu string, pu string, origin string",
+    )
+    rules = [
+        quality.not_null_rule("N", "not null", ["a", "b"]),
+        quality.bounds_rule("B", "non-negative", ["a", "b"]),
+        quality.sum_identity_rule("S", "sum", ["a", "b"], "t", Decimal("0.001")),
+        quality.day_count_rule("D", "days", "s", "e", "d"),
+        quality.units_rule("U", "units", "qu", "pu", [("kWh", "$/kWh"), ("connection days", "$/con/day")]),
+        quality.value_rule("V", "origin", "origin", "Simulated"),
+    ]
+    counts = _counts(quality.report(quality.row_rule_checks(df, rules)))
+    assert counts == {"N": 1, "B": 2, "S": 1, "D": 1, "U": 1, "V": 1}

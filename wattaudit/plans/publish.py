@@ -245,7 +245,13 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
         write_table(frames["billed_lines"], outputs["billed_lines"], "billing_month")
         write_table(ledger, outputs["defect_ledger"])
         write_table(score, outputs["detection"])
+        built = frames["billed_lines"]
+        targets = frames["targets"]
         checks = report(
+            quality.check_unique(targets, ["consumption_id"], "S04", "Each bill receives at most one defect"),
+            quality.check_group_size(targets, ["defect_type"], rules.defects_per_type, "S03", "Defects per type as requested"),
+            quality.check_unique(built, ["system_line_id"], "S07", "Billed line ids are unique"),
+            row_rule_checks(built, [quality.not_null_rule("S06", "Billed charges present", ["system_charge_unrounded", "system_quantity", "system_delivery_price"])]),
             row_rule_checks(ledger, [quality.RowRule("S05", "Injected impact exceeds one cent", F.abs(F.col("injected_financial_impact")) > rules.variance_tolerance)]),
             row_rule_checks(
                 score,
