@@ -78,41 +78,49 @@ def tariff_change_analysis(spark: SparkSession, base_dir: str, rules: AuditRules
 
 
 def billed_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed amount (unrounded and in cents) and line count per bill key, redelivered lines once."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.billed_totals(detail)
 
 
 def detect_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills charging a component on two or more distinct lines."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.detect_duplicate_lines(detail)
 
 
 def detect_old_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills with a line priced under a version other than the expected one."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.detect_old_price(detail)
 
 
 def detect_wrong_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills with a line priced under a category other than the expected one."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.detect_wrong_category(detail)
 
 
 def detect_incorrect_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills whose fixed daily charge was billed for the wrong number of days."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.detect_incorrect_days(detail)
 
 
 def detect_calculation_error(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bills with a stored charge more than the tolerance from quantity x price."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.detect_calculation_error(detail, rules)
 
 
 def classify_root_cause(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Every billed bill's five detector flags and one root-cause label."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.classify_root_cause(detail, rules)
 
 
 def billed_line_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills whose lines are not the six tariff components once each."""
     (detail,) = _t(spark, base_dir, "system_billing_detail")
     return billed.billed_line_completeness(detail)
 
@@ -125,14 +133,17 @@ def _recon(spark: SparkSession, base_dir: str, rules: AuditRules) -> DataFrame:
 
 
 def reconcile_billing(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Expected against billed totals per bill: variance, direction, status and root cause."""
     return reconcile.reconcile_billing(*_reconcile_inputs(spark, base_dir), rules)
 
 
 def exception_log(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The numbered, prioritised review queue with a remedy per cause."""
     return reconcile.exception_log_from(_recon(spark, base_dir, rules), rules)
 
 
 def bill_presence_gaps(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Readings never billed and bills issued without any reading."""
     (icps,) = _t(spark, base_dir, "icp_master")
     return reconcile.bill_presence_gaps(_recon(spark, base_dir, rules), icps)
 
@@ -146,42 +157,52 @@ def _review_queue(spark: SparkSession, base_dir: str, rules: AuditRules) -> Data
 
 
 def monthly_kpis(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """KPIs per billing month and tariff version."""
     return reporting.monthly_kpis(_recon(spark, base_dir, rules), rules)
 
 
 def retailer_kpis(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """KPIs per retailer."""
     return reporting.retailer_kpis(_recon(spark, base_dir, rules), rules)
 
 
 def category_kpis(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """KPIs per price category."""
     return reporting.category_kpis(_recon(spark, base_dir, rules), rules)
 
 
 def region_month_kpis(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """KPIs per network region and billing month."""
     return reporting.region_month_kpis(_recon(spark, base_dir, rules), rules)
 
 
 def headline_kpis(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """KPIs over the whole population, as one row."""
     return reporting.headline_kpis(_recon(spark, base_dir, rules), rules)
 
 
 def retailer_issue_matrix(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bills, reviews and material variance per retailer and root cause."""
     return reporting.retailer_issue_matrix(_recon(spark, base_dir, rules), rules)
 
 
 def icp_exception_summary(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Per connection with reviews: months, variance, span and latest cause."""
     return reporting.icp_exception_summary(_recon(spark, base_dir, rules))
 
 
 def issue_type_summary(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Reviews, net and absolute rounded variance per cause, plus a total row."""
     return reporting.issue_type_summary(_review_queue(spark, base_dir, rules))
 
 
 def exception_breakdown(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The review queue by month, retailer, category, cause and priority."""
     return reporting.exception_breakdown(_review_queue(spark, base_dir, rules))
 
 
 def exception_cube(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Review counts and variance for all grouping sets of four dimensions."""
     return reporting.exception_cube(_review_queue(spark, base_dir, rules))
 
 
@@ -192,18 +213,22 @@ def _impact(spark: SparkSession, base_dir: str, rules: AuditRules) -> DataFrame:
 
 
 def price_impact(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Per post-change bill: charge at both versions and the price-only difference."""
     return reporting.price_impact(_impact(spark, base_dir, rules))
 
 
 def price_impact_totals(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Price-only impact per billing month and overall."""
     return reporting.price_impact_totals(_impact(spark, base_dir, rules))
 
 
 def retailer_price_impact(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Price-only impact per retailer and billing month."""
     return reporting.retailer_price_impact(_impact(spark, base_dir, rules))
 
 
 def component_price_impact(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Price-only impact per category and component."""
     consumption, icps, prices = _rating_inputs(spark, base_dir)
     lines = rating.expected_lines(consumption, icps, prices, rules)
     return reporting.component_price_impact(lines, prices, rules)
@@ -213,21 +238,25 @@ def component_price_impact(spark: SparkSession, base_dir: str, rules: AuditRules
 
 
 def usage_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bills read more than once: redeliveries against corrected readings."""
     (consumption,) = _t(spark, base_dir, "monthly_consumption")
     return usage.usage_duplicates(consumption)
 
 
 def usage_month_profile(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Feed volumes, repeats, corrections, lateness and current usage per month."""
     (consumption,) = _t(spark, base_dir, "monthly_consumption")
     return usage.usage_month_profile(consumption, rules)
 
 
 def duplicate_icp_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connections on several master rows and the columns that disagree."""
     (icps,) = _t(spark, base_dir, "icp_master")
     return master.duplicate_icp_report(icps)
 
 
 def category_mapping_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories mapped to more than one group and control type."""
     (icps,) = _t(spark, base_dir, "icp_master")
     return master.category_mapping_conflicts(icps)
 
@@ -317,11 +346,13 @@ def reconcile_matched(spark: SparkSession, base_dir: str, rules: AuditRules = DE
 
 
 def sql_monthly_revenue(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """SQL revenue view per month and version over matched bills."""
     _sql_session(spark, base_dir, rules, with_results=True)
     return spark.table("sql_monthly_revenue")
 
 
 def sql_retailer_revenue(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """SQL revenue view per retailer over matched bills."""
     _sql_session(spark, base_dir, rules, with_results=True)
     return spark.table("sql_retailer_revenue")
 
@@ -465,6 +496,7 @@ def _feed_glob(base_dir: str, name: str) -> str:
 
 
 def stream_usage_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The current-usage table kept from the streamed feed."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 
@@ -472,6 +504,7 @@ def stream_usage_upsert(spark: SparkSession, base_dir: str, state_dir: str | Non
 
 
 def stream_rate_usage(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Expected bills kept current as readings stream in."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 
@@ -482,6 +515,7 @@ def stream_rate_usage(spark: SparkSession, base_dir: str, state_dir: str | None
 
 
 def stream_billed_totals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bill totals kept current as billed lines stream in."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 
@@ -489,6 +523,7 @@ def stream_billed_totals(spark: SparkSession, base_dir: str, state_dir: str | No
 
 
 def stream_reconcile(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The reconciliation kept current as both feeds stream in."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 
@@ -505,6 +540,7 @@ def stream_reconcile(spark: SparkSession, base_dir: str, state_dir: str | None =
 
 
 def stream_exception_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Open review alerts kept current as both feeds stream in."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 
@@ -522,6 +558,7 @@ def stream_exception_alerts(spark: SparkSession, base_dir: str, state_dir: str |
 
 
 def stream_month_usage_totals(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Monthly on-time usage totals with a lateness allowance; late readings set aside."""
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.streaming import feeds
 

@@ -137,7 +137,23 @@ def publish_reconciliation(tables: BillingTables, out_dir: str, rules: AuditRule
         checks = report(
             quality.check_rollup(lines, recon.where(F.col("system_line_count").isNotNull()), "consumption_id", "system_charge_unrounded", "system_billed_amount_unrounded", "R09", "Billed totals equal summed lines"),
             quality.check_key_coverage(readings.unionByName(billed_ids).distinct(), recon, "consumption_id", "R02", "Every bill appears once"),
-            row_rule_checks(recon, [quality.RowRule("R02B", "Bills present on both sides", F.col("presence") == "both")]),
+            row_rule_checks(
+                recon,
+                [
+                    quality.RowRule("R02B", "Bills present on both sides", F.col("presence") == "both"),
+                    quality.RowRule(
+                        "R11",
+                        "Matched bills carry both totals and a variance",
+                        F.when(
+                            F.col("presence") == "both",
+                            F.col("expected_delivery_charge_unrounded").isNotNull()
+                            & F.col("system_billed_amount_unrounded").isNotNull()
+                            & F.col("billing_variance_unrounded").isNotNull(),
+                        ).otherwise(F.lit(True)),
+                    ),
+                    quality.RowRule("R12", "Billed bills carry a root cause", F.col("detected_issue_type").isNotNull() | (F.col("presence") == "expected_only")),
+                ],
+            ),
         )
         evidence = join_path(out_dir, "checks", "reconciliation")
         rows, passed = _gate("reconciliation", checks, evidence, blocking if blocking is not None else {"R09"})
