@@ -80,3 +80,25 @@ def test_full_audit_stops_at_the_first_failed_gate(spark, sf001, scratch):
     assert stages[0] == "tariffs"
     failed = [r.stage for r in report if not r.stage_published]
     assert failed and set(stages) <= set(publish.STAGES[: publish.STAGES.index(failed[0]) + 1])
+
+
+def test_reconciliation_reporting_and_parity_stages_write_their_outputs(spark, sf001, scratch):
+    tables = load_tables(spark, sf001)
+    out = os.path.join(scratch, "stages")
+    recon = publish.publish_reconciliation(tables, out)
+    assert recon.published
+    assert os.path.isdir(recon.outputs["billing_reconciliation"]) and os.path.isdir(recon.outputs["billing_exception_log"])
+    ids = {c["test_id"]: c for c in recon.checks}
+    assert ids["R09"]["failure_count"] == 0 and ids["R12"]["failure_count"] == 0
+    written_recon = spark.read.parquet(recon.outputs["billing_reconciliation"])
+    unpriced_matched = written_recon.where(
+        "presence = 'both' AND (expected_delivery_charge_unrounded IS NULL OR billing_variance_unrounded IS NULL)"
+    ).count()
+    assert ids["R11"]["failure_count"] == unpriced_matched
+    reporting = publish.publish_reporting(tables, out)
+    assert {c["test_id"] for c in reporting.checks} >= {"P03", "P04M", "P05R", "P08", "P09", "P10"}
+    assert all(c["failure_count"] == 0 for c in reporting.checks if c["test_id"] in ("P04M", "P05M", "P08", "P09"))
+    parity = publish.publish_sql_parity(spark, tables, out)
+    assert os.path.isdir(parity.outputs["checks"])
+    written = spark.read.parquet(recon.outputs["billing_exception_log"]).count()
+    assert written == sum(1 for _ in spark.read.parquet(recon.outputs["billing_reconciliation"]).where("validation_status = 'REVIEW'").collect())
