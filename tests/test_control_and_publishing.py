@@ -102,3 +102,14 @@ def test_reconciliation_reporting_and_parity_stages_write_their_outputs(spark, s
     assert os.path.isdir(parity.outputs["checks"])
     written = spark.read.parquet(recon.outputs["billing_exception_log"]).count()
     assert written == sum(1 for _ in spark.read.parquet(recon.outputs["billing_reconciliation"]).where("validation_status = 'REVIEW'").collect())
+
+
+def test_full_audit_runs_every_stage_when_inputs_do_not_block(spark, sf001, scratch):
+    report = jobs.full_audit_run(spark, sf001, os.path.join(scratch, "audit-all"), input_blocking=set()).collect()
+    stages = []
+    for r in report:
+        if r.stage not in stages:
+            stages.append(r.stage)
+    assert stages[:4] == ["tariffs", "inputs", "rating", "reconciliation"]
+    inputs = [r for r in report if r.stage == "inputs"]
+    assert any(r.test_status == "FAIL" for r in inputs) and all(r.stage_published for r in inputs)

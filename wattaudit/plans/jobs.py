@@ -465,13 +465,20 @@ def rerun_billing_month(
     return read_output(spark, join_path(folder, "expected_bills"), schema)
 
 
-def full_audit_run(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+def full_audit_run(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    rules: AuditRules = DEFAULT_RULES,
+    input_blocking: set[str] | None = None,
+) -> DataFrame:
     """Every stage in order, stopping at the first failed gate; returns the evidence of the run."""
     from wattaudit.plans.publish import full_audit, stage_report
     from wattaudit.plans.workspace import fresh_folder
     from wattaudit.sources.tables import load_tables
 
-    results = full_audit(spark, load_tables(spark, base_dir), out_dir or fresh_folder(spark, "full-audit"), rules)
+    folder = out_dir or fresh_folder(spark, "full-audit")
+    results = full_audit(spark, load_tables(spark, base_dir), folder, rules, input_blocking)
     return stage_report(spark, results)
 
 

@@ -288,11 +288,22 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
 STAGES = ("tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity")
 
 
-def full_audit(spark: SparkSession, tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> list[StageResult]:
-    """Every stage in order, stopping after the first stage whose gate fails."""
+def full_audit(
+    spark: SparkSession,
+    tables: BillingTables,
+    out_dir: str,
+    rules: AuditRules = DEFAULT_RULES,
+    input_blocking: set[str] | None = None,
+) -> list[StageResult]:
+    """Every stage in order, stopping after the first stage whose gate fails.
+
+    ``input_blocking`` names the input checks that stop the run (all of them
+    by default); a feed known to carry repairable faults can let the run go
+    on to rating while the input report still records every failure.
+    """
     runners = {
         "tariffs": lambda: publish_tariff_checks(tables, out_dir, rules),
-        "inputs": lambda: publish_input_checks(tables, out_dir, rules),
+        "inputs": lambda: publish_input_checks(tables, out_dir, rules, input_blocking),
         "rating": lambda: publish_rating(tables, out_dir, rules),
         "reconciliation": lambda: publish_reconciliation(tables, out_dir, rules),
         "reporting": lambda: publish_reporting(tables, out_dir, rules),
