@@ -56,14 +56,6 @@ def sum_present(cols: list[Column]) -> Column:
     return F.when(any_present, total)
 
 
-def count_present(cols: list[Column]) -> Column:
-    """How many of ``cols`` are non-null on the row."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.when(c.isNotNull(), 1).otherwise(0)
-    return total
-
-
 def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """100 x numerator / denominator, half-up to ``scale``; null when the base is 0 or null."""
     num = numerator.cast(T.DecimalType(30, 8))
@@ -123,11 +115,6 @@ def inclusive_days(start: Column, end: Column) -> Column:
     return F.datediff(end, start) + 1
 
 
-def sorted_strings(arr: Column) -> Column:
-    """Sort an array ascending, nulls first as Spark orders them."""
-    return F.array_sort(arr)
-
-
 def billing_calendar(day: Column) -> dict[str, Column]:
     """Calendar of the month holding ``day``: start, end, length in days and YYYY-MM key."""
     start = F.trunc(day, "month")

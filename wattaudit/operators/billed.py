@@ -148,18 +148,6 @@ def detect_calculation_error(detail: DataFrame, rules: AuditRules = DEFAULT_RULE
     )
 
 
-def root_cause(flags: dict[str, Column]) -> Column:
-    """The label of the highest-precedence true flag, NO_ISSUE when none."""
-    return (
-        F.when(flags[CALCULATION_ERROR], CALCULATION_ERROR)
-        .when(flags[INCORRECT_ICP_DAYS], INCORRECT_ICP_DAYS)
-        .when(flags[WRONG_PRICE_CATEGORY], WRONG_PRICE_CATEGORY)
-        .when(flags[OLD_PRICE_APPLIED], OLD_PRICE_APPLIED)
-        .when(flags[DUPLICATE_CONSUMPTION], DUPLICATE_CONSUMPTION)
-        .otherwise(NO_ISSUE)
-    )
-
-
 def line_flags_sql(rules: AuditRules = DEFAULT_RULES) -> dict[str, str]:
     """The four line-level rules as SQL predicates (the duplicate rule needs the bill)."""
     recomputed = "system_quantity * system_delivery_price"
