@@ -207,11 +207,12 @@ def exception_cube(log: DataFrame) -> DataFrame:
 
 def impact_prices(price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per category: maps from component to its old and its new delivery price, dates ignored."""
-    rows = price_schedule.dropDuplicates().where(F.col("price_year").isin(rules.old_version, rules.new_version))
+    rows = price_schedule.where(F.col("price_year").isin(rules.old_version, rules.new_version))
 
     def prices(year: int) -> Column:
+        # collect_set drops identical repeated rows in the same aggregate.
         entry = F.when(F.col("price_year") == year, F.struct("component_name", "delivery_price"))
-        return F.map_from_entries(F.filter(F.collect_list(entry), lambda x: x.isNotNull()))
+        return F.map_from_entries(F.filter(F.collect_set(entry), lambda x: x.isNotNull()))
 
     wide = rows.groupBy("price_category_code").agg(prices(rules.old_version).alias("old_prices"), prices(rules.new_version).alias("new_prices"))
     return bounded_broadcast(wide, TARIFF_ROW_BOUND)

@@ -47,14 +47,16 @@ def tariff_lookup(price_schedule: DataFrame) -> DataFrame:
 
     Pivoting the six components into a map lets a bill be priced in a single
     pass over its reading, with no explode and no re-aggregation. A category
-    listing a component twice is ambiguous and makes the map build fail.
+    listing a component twice with different values is ambiguous and makes
+    the map build fail.
     """
     entry = F.struct(
         F.col("component_name"),
         F.struct(*[F.col(c) for c in TARIFF_ATTRIBUTES]),
     )
-    wide = price_schedule.dropDuplicates().groupBy("price_year", "price_category_code").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("tariff")
+    # collect_set drops identical repeated rows in the same aggregate.
+    wide = price_schedule.groupBy("price_year", "price_category_code").agg(
+        F.map_from_entries(F.collect_set(entry)).alias("tariff")
     )
     return bounded_broadcast(wide, TARIFF_ROW_BOUND)
 
