@@ -40,7 +40,7 @@ RECONCILIATION_COLUMNS: tuple[str, ...] = (
 )
 
 
-def judge(df: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+def assess_variance(df: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Add variance, direction and status from the two unrounded totals."""
     tol = f"CAST('{rules.variance_tolerance}' AS DECIMAL(22,8))"
     v = "billing_variance_unrounded"
@@ -92,7 +92,7 @@ def reconcile_frames(expected: DataFrame, billed: DataFrame, rules: AuditRules =
         "total_kwh",
         *extra,
     )
-    return judge(out, rules)
+    return assess_variance(out, rules)
 
 
 def reconciliation(
