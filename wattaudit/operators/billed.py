@@ -1,10 +1,12 @@
 """The billing system's side: deduplicated lines, bill totals and the five detectors.
 
 A billing extract may deliver a line twice (same ``system_line_id``, same
-values); such copies are collapsed first by a full-row distinct, which Spark
-pre-aggregates map-side, so even a bill delivered thousands of times never
-concentrates in one task. Each detector is a line-level predicate; flags and
-totals per bill come out of one grouped aggregate.
+values); such copies are collapsed first, by a distinct over the line id and
+the columns a job needs or by a per-line aggregate, both of which Spark
+combines map-side, so even a bill delivered thousands of times never
+concentrates in one task. Each detector is a line-level predicate; totals,
+the five flags and the root cause of every bill come out of one chain of
+aggregates (line, bill-component, bill).
 """
 
 from __future__ import annotations

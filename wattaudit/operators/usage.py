@@ -2,9 +2,10 @@
 
 A billing month may be read several times: a redelivered row is an exact copy,
 a corrected reading arrives later with a new ``received_at``. The current
-reading of a bill is the one received last. Everything here is a grouped
-aggregate, so Spark combines rows map-side before the shuffle and a bill with
-many copies never concentrates in one task.
+reading of a bill is the one received last. Everything here starts with a
+grouped aggregate, so Spark combines rows map-side before the shuffle and a
+bill with many copies never concentrates in one task; the only window runs
+over a bill's few distinct receipts, after the copies are gone.
 """
 
 from __future__ import annotations
