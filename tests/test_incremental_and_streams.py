@@ -86,3 +86,34 @@ def test_streamed_billed_totals_ignore_redelivered_lines(spark, sf001, scratch):
     got = _sorted(feeds.stream_billed_totals(spark, feed_dir, state))
     want = _sorted(jobs.billed_totals(spark, sf001))
     assert got == want
+
+
+def test_alert_is_withdrawn_when_a_correction_clears_the_bill(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests import fixtures as fx
+    from wattaudit.operators import rating, scenarios
+    from wattaudit.sources.tables import SYSTEM_BILLING_DETAIL
+
+    prices = fx.tariff(spark)
+    icps = fx.master(spark, [("ICP1", "RET001", "RES")])
+    april = (dt.date(2026, 4, 1), dt.date(2026, 4, 30))
+    # Made-up readings: the first is wrong, the correction arrives a month later.
+    first = fx.reading("ICP1", *april, (10, 10, 10, 10, 10), received=dt.datetime(2026, 5, 2))
+    corrected = fx.reading("ICP1", *april, (100, 120, 150, 80, 25), received=dt.datetime(2026, 6, 2))
+    usage_dir = os.path.join(scratch, "usage")
+    billed_dir = os.path.join(scratch, "billed")
+    fx.usage(spark, [first]).write.parquet(os.path.join(usage_dir, "a"))
+    # The billing system billed the corrected quantities.
+    billed_lines = scenarios.as_billed_lines(rating.expected_lines(fx.usage(spark, [corrected]), icps, prices))
+    billed_lines.withColumn("billed_at", F.lit(dt.datetime(2026, 6, 3))).select(*SYSTEM_BILLING_DETAIL.fieldNames()).write.parquet(
+        os.path.join(billed_dir, "a")
+    )
+    state = os.path.join(scratch, "state")
+    usage_glob = os.path.join(usage_dir, "*", "*.parquet")
+    billed_glob = os.path.join(billed_dir, "*", "*.parquet")
+    alerts = feeds.stream_reconcile(spark, usage_glob, billed_glob, icps, prices, state, with_alerts=True).collect()
+    assert [a.consumption_id for a in alerts] == ["ICP1-202604"] and alerts[0].variance_direction == "Overbilled"
+    fx.usage(spark, [corrected]).write.parquet(os.path.join(usage_dir, "b"))
+    alerts = feeds.stream_reconcile(spark, usage_glob, billed_glob, icps, prices, state, with_alerts=True).collect()
+    assert alerts == []
