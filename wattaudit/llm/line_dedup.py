@@ -114,6 +114,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str =
     firsts = windows.groupBy("fingerprint", "window").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin < latest")
     repeats = windows.join(firsts.select("fingerprint", "window", "origin"), ["fingerprint", "window"]).where(place > F.col("origin"))
     cuts = repeats.groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("doc"), id_, version, F.col(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), id_, version)
     joined = rows.join(cuts, ["id", "version"], "left")
-    return joined.select("doc", _cut_column(F.col("text"), F.col("cuts")).alias("text"))
+    return joined.select("doc", _cut_column(F.col("doc")[text_col], F.col("cuts")).alias("text"))
