@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattaudit.llm.chunk_tokens import encoded
+from wattaudit.llm.chunk_tokens import encode_documents
 from wattaudit.llm.line_dedup import remove_repeated_passages
 from wattaudit.llm.queries import tokenizer_definition
 from wattaudit.llm.risk_rules import judge_documents
@@ -45,10 +45,9 @@ def mix_sources_to_weights(spark: SparkSession, docs: DataFrame, tables: str) ->
     return mixed_documents(docs)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def encode_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The mix as token ids."""
-    ids = docs.select("doc_id", "lang", "source", encoded(F.col("text"), tokenizer_definition()).alias("token_ids"))
-    return ids.withColumn("n_tokens", F.size("token_ids"))
+    return encode_documents(docs, tokenizer_definition()).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
@@ -56,7 +55,7 @@ STAGES = [
     ("line dedup", drop_repeated_passages),
     ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources_to_weights),
-    ("token ids", encode_documents),
+    ("token ids", encode_mix),
 ]
 
 

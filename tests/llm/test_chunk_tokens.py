@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.llm.corpus import documents, odd_texts, prose
-from wattaudit.llm.chunk_tokens import ChunkEncoder, cut_points, decoded, encoded, load_tokenizer
+from wattaudit.llm.chunk_tokens import ChunkEncoder, cut_points, encode_documents, load_tokenizer
 from wattaudit.llm.queries import tokenizer_definition
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
@@ -22,19 +22,31 @@ def test_ids_equal_those_of_whole_texts(name):
     tokenizer = load_tokenizer(tokenizer_definition(name=name))
     encoder = ChunkEncoder(tokenizer)
     assert encoder.splits_at_spaces == (name == "word_bpe_49k.json")
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(texts(), encoder.encode([t or "" for t in texts()])):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_small_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr("wattaudit.llm.chunk_tokens.WORDS_KEPT", 50)
+    monkeypatch.setattr("wattaudit.llm.chunk_tokens.CHUNKS_KEPT", 10)
+    tokenizer = load_tokenizer(tokenizer_definition())
+    encoder = ChunkEncoder(tokenizer)
     for text in texts():
-        assert encoder.encode(text or "") == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode([text or ""])[0].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_column_round_trip(spark):
     definition = tokenizer_definition()
     tokenizer = load_tokenizer(definition)
     docs = documents(spark, texts())
-    ids = encoded(docs["text"], definition)
-    for row in docs.select("text", ids.alias("ids"), decoded(ids, definition).alias("back")).collect():
-        expected = tokenizer.encode(row.text or "", add_special_tokens=False).ids
-        assert row.ids == expected
-        assert row.back == tokenizer.decode(expected, skip_special_tokens=False)
+    rows = encode_documents(docs, definition, with_text=True).collect()
+    assert len(rows) == len(texts())
+    for row in rows:
+        expected = tokenizer.encode(texts()[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.token_ids == expected
+        assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False)
+    assert encode_documents(docs.where("false"), definition).count() == 0
 
 
 def test_copied_passages_are_cut_alike():

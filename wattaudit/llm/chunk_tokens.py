@@ -16,12 +16,14 @@ in another task.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 HASH_CHARS = 8
@@ -29,8 +31,8 @@ HASH_FACTOR = 0x01000193
 # A cut comes every so many characters on average.
 CHUNK_CHARS = 512
 CHUNKS_KEPT = 20_000
-WORDS_KEPT = 400_000
-TEXTS_AT_ONCE = 64
+WORDS_KEPT = 300_000
+TEXTS_AT_ONCE = 256
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -56,84 +58,97 @@ def cut_points(text: str) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts as the tokenizer would, from remembered chunks and words."""
+    """Encodes texts as the tokenizer would, from remembered chunks and words. Ids are held as bytes of int32."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.chunks: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         probe = "one two,  three 's é\n4"
-        apart = [i for part in probe.split(" ") for i in self._direct(part)]
+        apart = b"".join(self._direct(part) for part in probe.split(" "))
         #: Whether ids of words do not depend on the spaces around them; if they do, texts are encoded whole.
         self.splits_at_spaces = apart == self._direct(probe)
 
-    def _direct(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _from_words(self, piece: str) -> list[int]:
-        """Ids of a piece that starts and ends at spaces or at the text's ends."""
-        parts, known = piece.split(" "), self.words
-        unknown = [w for w in set(parts) if w not in known]
-        if unknown:
-            if len(known) + len(unknown) > WORDS_KEPT:
-                known.clear()
-                unknown = list(set(parts))
-            known.update(zip(unknown, (e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
-        ids: list[int] = []
-        for part in parts:
-            ids += known[part]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
+    def _direct(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Makes sure that all of ``words`` are known; those that are new go to the tokenizer at once.
+
+        When memory is full, the words used since it was last full move to the
+        older half and the rest is forgotten.
+        """
+        unknown = [word for word in words if word not in self.words]
+        if len(self.words) + len(unknown) > WORDS_KEPT:
+            self.older, self.words = self.words, {}
+            unknown = list(words)
+        fresh = []
+        for word in unknown:
+            ids = self.older.get(word)
+            if ids is None:
+                fresh.append(word)
+            else:
+                self.words[word] = ids
+        ids = (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))
+        self.words.update(zip(fresh, ids))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
         if not self.splits_at_spaces:
-            return self._direct(text)
-        ids: list[int] = []
-        done = 0
-        for cut in cut_points(text).tolist():
-            if cut <= done:
-                continue  # the last repair reached beyond this cut
-            before = text.rfind(" ", done, cut)
-            after = text.find(" ", cut)
-            if before >= 0:
-                ids += self._chunk(text[done:before])
-                done = before
-            after = len(text) if after < 0 else after
-            ids += self._from_words(text[done:after])
-            done = after
-        return ids + self._chunk(text[done:])
-
-    def _chunk(self, chunk: str) -> list[int]:
-        ids = self.chunks.get(chunk)
-        if ids is None:
-            if len(self.chunks) >= CHUNKS_KEPT:
-                self.chunks.clear()
-            ids = self.chunks[chunk] = self._from_words(chunk)
-        return ids
-
-
-def encoded(text: Column, definition: str) -> Column:
-    """Token ids of a text, without special tokens; none for a null or empty text. ``definition`` is the tokenizer's JSON."""
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = ChunkEncoder(load_tokenizer(definition))
-        for texts in batches:
-            yield pd.Series([np.array(encoder.encode(t or ""), dtype=np.int32) for t in texts], dtype=object)
-
-    return encode(text)
-
-
-def decoded(ids: Column, definition: str) -> Column:
-    """The text that token ids stand for, special tokens included; empty for null or no ids."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            return [np.frombuffer(self._direct(text), dtype=np.int32) for text in texts]
+        pieces = [repaired_chunks(text) for text in texts]
+        if len(self.chunks) > CHUNKS_KEPT:
+            self.chunks.clear()
+        fresh = {chunk: chunk.split(" ") for chunk in {chunk for chunks in pieces for chunk in chunks} if chunk not in self.chunks}
+        self._learn({word for words in fresh.values() for word in words})
+        for chunk, words in fresh.items():
+            self.chunks[chunk] = b"".join([self.words[word] for word in words])
+        return [np.frombuffer(b"".join([self.chunks[chunk] for chunk in chunks]), dtype=np.int32) for chunks in pieces]
+
+
+def repaired_chunks(text: str) -> list[str]:
+    """The text's chunks, with the words that cuts fall into as pieces of their own.
+
+    Every piece starts and ends at a space or at an end of the text.
+    """
+    chunks = []
+    done = 0
+    for cut in cut_points(text).tolist():
+        if cut <= done:
+            continue  # the last repair reached beyond this cut
+        before = text.rfind(" ", done, cut)
+        if before > done:
+            chunks.append(text[done:before])
+            done = before
+        after = text.find(" ", cut)
+        after = len(text) if after < 0 else after
+        chunks.append(text[done:after])
+        done = after
+    return [*chunks, text[done:]]
+
+
+def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+    """(id, token_ids) of every document, and the decoded text if asked for; one row per input row.
+
+    ``definition`` is the tokenizer's JSON, so executors need no file. No
+    special tokens are added; those that a text spells out are recognised and
+    decoded. A null or empty text has no ids and decodes to an empty text.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(definition)
-        for rows in batches:
-            texts: list[str] = []
-            for at in range(0, len(rows), TEXTS_AT_ONCE):
-                lists = [[] if r is None else r.tolist() for r in rows.iloc[at : at + TEXTS_AT_ONCE]]
-                texts += tokenizer.decode_batch(lists, skip_special_tokens=False)
-            yield pd.Series(texts, dtype=object)
-
-    return decode(ids)
+        encoder = ChunkEncoder(tokenizer)
+        for frame in frames:
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                part = frame.iloc[at : at + TEXTS_AT_ONCE]
+                ids = encoder.encode([text or "" for text in part["text"]])
+                out = pd.DataFrame({id_col: part["id"], "token_ids": pd.Series(ids, index=part.index, dtype=object)})
+                if with_text:
+                    out["decoded"] = tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+                yield out
+
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+    if with_text:
+        schema = schema.add("decoded", "string")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattaudit.llm.chunk_tokens import decoded, encoded
+from wattaudit.llm.chunk_tokens import encode_documents
 from wattaudit.llm.licence_scan import scan_licences
 from wattaudit.llm.line_dedup import remove_repeated_passages
 from wattaudit.llm.main_text import extract_main_text
@@ -66,17 +66,16 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    definition = tokenizer_definition()
-    rows = read(spark, tables, "documents").select("doc_id", encoded(F.col("text"), definition).alias("ids"))
+    rows = encode_documents(read(spark, tables, "documents"), tokenizer_definition(), with_text=True)
 
     def digest(text: Column) -> Column:
         return F.sha2(text.cast("binary"), 256)
 
     return rows.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        digest(decoded(F.col("ids"), definition)).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
