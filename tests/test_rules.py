@@ -226,3 +226,15 @@ def test_dates_in_no_version_or_two(spark):
     assert status[dt.date(2025, 3, 1)] == "NONE"
     assert status[dt.date(2026, 4, 5)] == "SEVERAL"
     assert status[dt.date(2026, 3, 31)] == "OK"
+
+
+def test_percentages_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from wattaudit.functions.expressions import percent, sql_percent
+
+    cases = [("12.3449996", "100", "12.34"), ("1", "20001", "0.00"), ("-12.345", "100", "-12.35"), ("12.345", "-100", "-12.35"), ("0", "5", "0.00"), ("1", "0", None), (None, "3", None), ("2", "3", "66.67")]
+    df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n string, d string").selectExpr("cast(n as decimal(22,8)) n", "cast(d as decimal(22,8)) d")
+    rows = df.select(percent(F.col("n"), F.col("d")).alias("a"), F.expr(sql_percent("n", "d")).alias("b")).collect()
+    expected = [None if e is None else Decimal(e) for *_, e in cases]
+    assert [r.a for r in rows] == expected and [r.b for r in rows] == expected

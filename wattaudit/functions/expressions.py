@@ -58,10 +58,12 @@ def sum_present(cols: list[Column]) -> Column:
 
 def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """100 x numerator / denominator, half-up to ``scale``; null when the base is 0 or null."""
-    num = numerator.cast(T.DecimalType(30, 8))
-    den = denominator.cast(T.DecimalType(30, 8))
-    ratio = F.when(den != 0, (num * 100) / den)
-    return half_up(ratio, scale)
+    num = numerator.cast(T.DecimalType(24, 8))
+    den = denominator.cast(T.DecimalType(24, 8))
+    # Whole steps of the last place by integer division: a quotient rounded twice could cross a tie.
+    steps = F.call_function("div", F.abs(num) * F.lit(2 * 10 ** (2 + scale)) + F.abs(den), F.abs(den) * F.lit(2))
+    signed = F.when(F.signum(num) == F.signum(den), steps).otherwise(-steps)
+    return F.when(den != 0, (signed.cast(T.DecimalType(18, 0)) * dec(Decimal(1).scaleb(-scale), scale + 1, scale)).cast(T.DecimalType(18, scale)))
 
 
 def variance_direction(variance: Column, tolerance: Decimal) -> Column:
@@ -169,5 +171,8 @@ def sql_material(v: str, tolerance: Decimal) -> str:
 
 def sql_percent(num: str, den: str, scale: int = 2) -> str:
     """100 x num / den half-up; null when den is 0 or null."""
-    ratio = f"CAST({num} AS DECIMAL(30,8)) * 100 / CAST({den} AS DECIMAL(30,8))"
-    return f"CASE WHEN CAST({den} AS DECIMAL(30,8)) <> 0 THEN {sql_half_up(ratio, scale)} END"
+    n, d = f"CAST({num} AS DECIMAL(24,8))", f"CAST({den} AS DECIMAL(24,8))"
+    steps = f"((abs({n}) * {2 * 10 ** (2 + scale)} + abs({d})) div (abs({d}) * 2))"
+    signed = f"CASE WHEN signum({n}) = signum({d}) THEN {steps} ELSE -{steps} END"
+    unit = Decimal(1).scaleb(-scale)
+    return f"CASE WHEN {d} <> 0 THEN CAST(CAST({signed} AS DECIMAL(18,0)) * CAST('{unit}' AS DECIMAL({scale + 1},{scale})) AS DECIMAL(18,{scale})) END"

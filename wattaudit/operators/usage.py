@@ -88,10 +88,14 @@ def usage_duplicates(consumption: DataFrame) -> DataFrame:
     )
 
 
+def lateness_deadline(period_end, rules: AuditRules = DEFAULT_RULES):
+    """The first instant, at 00:00 UTC whatever the session's zone, at which a reading for a period counts as late."""
+    return F.timestamp_seconds(F.unix_date(F.date_add(period_end, rules.late_after_days + 1)).cast("long") * 86_400)
+
+
 def late_arrival(received_at, period_end, rules: AuditRules = DEFAULT_RULES):
     """True when a reading arrived more than ``late_after_days`` after its period's last day."""
-    deadline = F.to_timestamp(F.date_add(period_end, rules.late_after_days + 1))
-    return received_at >= deadline
+    return received_at >= lateness_deadline(period_end, rules)
 
 
 def any_band_null():
