@@ -98,6 +98,9 @@ def test_reconciliation_reporting_and_parity_stages_write_their_outputs(spark, s
     reporting = publish.publish_reporting(tables, out)
     assert {c["test_id"] for c in reporting.checks} >= {"P03", "P04M", "P05R", "P08", "P09", "P10"}
     assert all(c["failure_count"] == 0 for c in reporting.checks if c["test_id"] in ("P04M", "P05M", "P08", "P09"))
+    assert reporting.published
+    for name in ("pricing_impact_analysis", "revenue_monthly_summary", "retailer_performance_summary", "category_performance_summary"):
+        assert spark.read.parquet(reporting.outputs[name]).count() > 0
     parity = publish.publish_sql_parity(spark, tables, out)
     assert os.path.isdir(parity.outputs["checks"])
     written = spark.read.parquet(recon.outputs["billing_exception_log"]).count()
@@ -110,6 +113,6 @@ def test_full_audit_runs_every_stage_when_inputs_do_not_block(spark, sf001, scra
     for r in report:
         if r.stage not in stages:
             stages.append(r.stage)
-    assert stages[:4] == ["tariffs", "inputs", "rating", "reconciliation"]
+    assert stages == ["tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity"]
     inputs = [r for r in report if r.stage == "inputs"]
     assert any(r.test_status == "FAIL" for r in inputs) and all(r.stage_published for r in inputs)

@@ -8,6 +8,7 @@ computed once and persisted for the checks and the writes, then released.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -190,6 +191,8 @@ def publish_reporting(tables: BillingTables, out_dir: str, rules: AuditRules = D
             quality.RowRule("P04", "Net variance is overbilled minus underbilled", F.abs(F.col("net_billing_variance") - (F.col("overbilled_amount") - F.col("underbilled_amount"))) <= 0.011),
             quality.RowRule("P05", "Passed plus exceptions equals bills", F.col("passed_bill_count") + F.col("exception_count") == F.col("bill_count")),
         ]
+        # Each month's revenue is rounded once, by half a cent at most.
+        rounding = Decimal("0.005") * monthly.count()
         checks = report(
             row_rule_checks(price_impact, [quality.RowRule("P03", "Impact amounts present", F.col("charge_at_2025_rates").isNotNull() & F.col("charge_at_2026_rates").isNotNull())]),
             row_rule_checks(monthly, [quality.RowRule(f"{r.test_id}M", r.test_name + " (monthly)", r.passes) for r in kpi_rules]),
@@ -197,10 +200,12 @@ def publish_reporting(tables: BillingTables, out_dir: str, rules: AuditRules = D
             row_rule_checks(category, [quality.RowRule(f"{r.test_id}C", r.test_name + " (category)", r.passes) for r in kpi_rules]),
             quality.check_control_total(monthly, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P08", "Monthly bills tie to the population", rules.variance_tolerance),
             quality.check_control_total(retailer, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P09", "Retailer bills tie to the population", rules.variance_tolerance),
-            quality.check_control_total(monthly, "expected_revenue", recon, "expected_delivery_charge_unrounded", "P10", "Monthly revenue ties to the population", rules.variance_tolerance * 2),
+            quality.check_control_total(monthly, "expected_revenue", recon, "expected_delivery_charge_unrounded", "P10", "Monthly revenue ties to the population", rounding),
         )
         evidence = join_path(out_dir, "checks", "reporting")
-        rows, passed = _gate("reporting", checks, evidence, None)
+        # Unpriced bills (P03) describe the input: they are reported, and the rest is published.
+        blocking = {f"{test}{table}" for test in ("P04", "P05") for table in "MRC"} | {"P08", "P09", "P10"}
+        rows, passed = _gate("reporting", checks, evidence, blocking)
         outputs = {"checks": evidence}
         if passed:
             for name, df in tables_out.items():
