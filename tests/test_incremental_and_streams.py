@@ -32,6 +32,45 @@ def test_usage_merge_replay_and_other_splits(spark, sf001, scratch):
     assert first == want and again == want and replayed == want and other == want
 
 
+def test_later_runs_merge_rows_that_arrived_since(spark, sf001, scratch):
+    feed = read_table(spark, sf001, "monthly_consumption")
+    want = _sorted(usage.current_usage_versions(feed).select(*incremental.CURRENT_USAGE_SCHEMA.fieldNames()))
+    state = os.path.join(scratch, "grown")
+    early = incremental.usage_upsert_run(spark, feed.where("received_at < timestamp'2026-06-05'"), state).count()
+    assert early < len(want)
+    assert _sorted(incremental.usage_upsert_run(spark, feed, state)) == want
+    assert _sorted(incremental.usage_upsert_run(spark, feed, state, cutoffs=(dt.datetime(2026, 2, 2),))) == want
+
+
+def test_a_batch_writes_only_its_own_rows_and_can_be_repeated(spark, scratch):
+    schema = "consumption_id string, billing_month string, n int"
+    table, keyed = os.path.join(scratch, "keyed"), spark.createDataFrame([], schema).schema
+
+    def merge(batch_id, rows, touched):
+        keys = spark.createDataFrame([(k,) for k in touched], "consumption_id string")
+        incremental.replace_keys(spark, table, keyed, spark.createDataFrame(rows, schema), keys, "consumption_id", batch_id)
+
+    merge("first", [("a", "m1", 1), ("b", "m1", 1)], "ab")
+    before = set(os.listdir(os.path.join(table, "batch=first")))
+    for _ in range(2):  # the second time as after a stop before the commit
+        merge("second", [("a", "m2", 2), ("c", "m1", 1)], "abc")
+        assert _sorted(incremental.read_keyed(spark, table, keyed)) == [("a", "m2", 2), ("c", "m1", 1)]
+    assert set(os.listdir(os.path.join(table, "batch=first"))) == before
+
+
+def test_lateness_does_not_depend_on_the_session_zone(spark, sf01):
+    feed = read_table(spark, sf01, "monthly_consumption")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        counts = []
+        for name in ("UTC", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            counts.append(feed.where(usage.late_arrival(feed["received_at"], feed["billing_period_end"])).count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert counts[0] == counts[1] > 0
+
+
 def _split_feed(source: str, folder: str, column: str, cuts: list[dt.datetime]) -> list[str]:
     table = pq.read_table(source)
     bounds = [None, *cuts, None]

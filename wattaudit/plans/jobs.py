@@ -440,7 +440,7 @@ def rerun_billing_month(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
-    cutoff: str = "2026-04-01 00:00:00",
+    cutoff: str = "2026-04-01 00:00:00+00:00",
     month: str = "2026-02",
     rules: AuditRules = DEFAULT_RULES,
 ) -> DataFrame:
