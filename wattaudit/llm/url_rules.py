@@ -40,9 +40,10 @@ HOST_RULES = (HostRule("block", "net"), HostRule("allow", "example.net", "/en/")
 
 @dataclass(frozen=True)
 class Mining:
-    """Thresholds of the mined rules, as shares of the labelled URLs and of the URLs a rule fits."""
+    """Thresholds of the mined rules: shares of the labelled URLs and of the URLs a rule fits, and a least number of unwanted URLs as evidence."""
 
     min_support: float = 0.002
+    min_urls: int = 20
     min_confidence: float = 0.8
 
 
@@ -80,7 +81,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.where("url is not null and unwanted is not null").select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=mining.min_support, minConfidence=mining.min_confidence).fit(baskets)
+    support = min(1.0, max(mining.min_support, mining.min_urls / max(1, baskets.count())))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=mining.min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == UNWANTED).select(F.array_sort("antecedent").alias("tokens"), "confidence")
     # A longer rule stays only if it is more certain than all shorter rules within it, which share one of its tokens.
     by_token = rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
