@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("price_schedule", "retailer_master", "icp_master", "monthly_consumption", "system_billing_detail")
+TABLES = ("price_schedule", "retailer_master", "icp_master", "monthly_consumption", "system_billing_detail", "retailer_billing_terms")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -56,16 +56,21 @@ def sum_present(cols: list[Column]) -> Column:
     return F.when(any_present, total)
 
 
-def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """100 x numerator / denominator, half-up to ``scale``; null when the base is 0 or null."""
+def quotient(numerator: Column, denominator: Column, scale: int = 2, times: int = 1) -> Column:
+    """``times`` x numerator / denominator, rounded half-up to ``scale`` once; null when the base is 0 or null."""
     num = numerator.cast(T.DecimalType(24, 8))
     den = denominator.cast(T.DecimalType(24, 8))
     # Whole steps of the last place by integer division: a quotient rounded twice could cross a tie.
-    steps = F.call_function("div", F.abs(num) * F.lit(2 * 10 ** (2 + scale)) + F.abs(den), F.abs(den) * F.lit(2))
+    steps = F.call_function("div", F.abs(num) * F.lit(2 * times * 10**scale) + F.abs(den), F.abs(den) * F.lit(2))
     signed = F.when(F.signum(num) == F.signum(den), steps).otherwise(-steps)
     return F.when(den != 0, (signed.cast(T.DecimalType(18, 0)) * dec(Decimal(1).scaleb(-scale), scale + 1, scale)).cast(T.DecimalType(18, scale)))
 
 
+def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+    """100 x numerator / denominator, half-up to ``scale``; null when the base is 0 or null."""
+    return quotient(numerator, denominator, scale, times=100)
+
+
 def variance_direction(variance: Column, tolerance: Decimal) -> Column:
     """Overbilled above +tolerance, Underbilled below -tolerance, else no material variance."""
     tol = dec(tolerance)

@@ -77,20 +77,21 @@ def charge_quantities(current: DataFrame) -> DataFrame:
     )
 
 
-def enriched_readings(consumption: DataFrame, icp_master: DataFrame) -> DataFrame:
-    """Current readings with the trusted master's fields; unknown or conflicting ICPs get nulls."""
+def with_prices(readings: DataFrame, icp_master: DataFrame, price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Readings with the trusted master's fields, their version and the tariff map of their category.
+
+    Unknown or conflicting ICPs get nulls.
+    """
     master = resolved_master(icp_master).select("icp_id", *MASTER_FIELDS)
-    return current_readings(consumption, RATED_USAGE_COLUMNS).join(master, "icp_id", "left")
+    enriched = readings.join(master, "icp_id", "left").withColumn("price_year", version_for_period(F.col("billing_period_start"), rules))
+    return enriched.join(tariff_lookup(price_schedule), ["price_year", "price_category_code"], "left")
 
 
 def priced_readings(
     consumption: DataFrame, icp_master: DataFrame, price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Enriched current readings with their version and the tariff map of their category."""
-    readings = enriched_readings(consumption, icp_master).withColumn(
-        "price_year", version_for_period(F.col("billing_period_start"), rules)
-    )
-    return readings.join(tariff_lookup(price_schedule), ["price_year", "price_category_code"], "left")
+    """Current readings, priced by :func:`with_prices`."""
+    return with_prices(current_readings(consumption, RATED_USAGE_COLUMNS), icp_master, price_schedule, rules)
 
 
 def _component_sql() -> list[tuple[str, str]]:
@@ -98,11 +99,16 @@ def _component_sql() -> list[tuple[str, str]]:
     return [(FIXED_CHARGE, "CAST(icp_days AS DECIMAL(12,3))")] + [(name, column) for name, column in BAND_COLUMNS]
 
 
+def expected_total_sql() -> str:
+    """A priced reading's bill total: the unrounded sum of its line charges, null when it has none."""
+    charges = [f"CAST({qty} * tariff['{name}'].delivery_price AS DECIMAL(22,8))" for name, qty in _component_sql()]
+    return sql_exact(sql_sum_present(charges))
+
+
 def expected_bills_from_priced(priced: DataFrame) -> DataFrame:
     """Bill totals computed on the reading row: sum of the non-null line charges."""
     prices = [f"tariff['{name}'].delivery_price" for name in COMPONENTS]
-    charges = [f"CAST({qty} * tariff['{name}'].delivery_price AS DECIMAL(22,8))" for name, qty in _component_sql()]
-    total = sql_sum_present(charges)
+    total = expected_total_sql()
     return priced.select(
         "consumption_id",
         "icp_id",
@@ -114,7 +120,7 @@ def expected_bills_from_priced(priced: DataFrame) -> DataFrame:
         "billing_period_end",
         "icp_days",
         "price_year",
-        F.expr(sql_exact(total)).alias("expected_delivery_charge_unrounded"),
+        F.expr(total).alias("expected_delivery_charge_unrounded"),
         F.expr(f"CAST({sql_count_present(prices)} AS BIGINT)").alias("component_count"),
         F.expr(sql_cents(total)).alias("expected_delivery_charge"),
         # Carried for reconciliation and reporting; dropped by rate_usage.

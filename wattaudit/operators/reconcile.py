@@ -59,11 +59,13 @@ def assess_variance(df: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def reconcile_frames(expected: DataFrame, billed: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+def reconcile_frames(
+    expected: DataFrame, billed: DataFrame, rules: AuditRules = DEFAULT_RULES, carried: tuple[str, ...] = ("region",)
+) -> DataFrame:
     """Full outer match of expected bills and billed bills, with presence, judgement and cause.
 
-    ``expected`` carries rate_usage's columns plus ``total_kwh`` (and may carry
-    ``region``); ``billed`` is :func:`wattaudit.operators.billed.billed_bills`.
+    ``expected`` carries rate_usage's columns plus ``total_kwh``; those of
+    ``carried`` that it has are kept. ``billed`` is :func:`wattaudit.operators.billed.billed_bills`.
     """
     e = expected.withColumn("_exp", F.lit(True))
     b = billed.withColumn("_bil", F.lit(True))
@@ -72,7 +74,7 @@ def reconcile_frames(expected: DataFrame, billed: DataFrame, rules: AuditRules =
     def side(name: str) -> str:
         return f"CASE WHEN _exp IS NOT NULL THEN {name} ELSE b_{name} END AS {name}"
 
-    extra = ["region"] if "region" in expected.columns else []
+    extra = [name for name in carried if name in expected.columns]
     out = joined.selectExpr(
         "consumption_id",
         "CASE WHEN _exp IS NOT NULL AND _bil IS NOT NULL THEN 'both' "

@@ -218,20 +218,28 @@ def impact_prices(price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES)
     return bounded_broadcast(wide, TARIFF_ROW_BOUND)
 
 
-def _quantities() -> list[tuple[str, Column]]:
+def line_quantities() -> list[tuple[str, Column]]:
+    """(component, quantity) for the six lines of a bill that carries its reading's quantities."""
     return [(FIXED_CHARGE, F.col("icp_days").cast(QTY))] + [(n, F.col(c).cast(QTY)) for n, c in BAND_COLUMNS]
 
 
 def impact_by_bill(bills: DataFrame, price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Bills of the new version with their unrounded charge at old and new prices.
 
+    See :func:`with_both_charges`.
+    """
+    return with_both_charges(bills.where(F.col("price_year") == rules.new_version), price_schedule, rules)
+
+
+def with_both_charges(bills: DataFrame, price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bills with their unrounded charge at old and at new prices, and the difference.
+
     ``bills`` are expected bills carrying the reading's quantities
     (``icp_days`` and the band columns). Priced on the bill row, no explode.
     """
-    post = bills.where(F.col("price_year") == rules.new_version)
-    priced = post.join(impact_prices(price_schedule, rules), "price_category_code", "left")
-    old = [exact(q * F.col("old_prices").getItem(n)) for n, q in _quantities()]
-    new = [exact(q * F.col("new_prices").getItem(n)) for n, q in _quantities()]
+    priced = bills.join(impact_prices(price_schedule, rules), "price_category_code", "left")
+    old = [exact(q * F.col("old_prices").getItem(n)) for n, q in line_quantities()]
+    new = [exact(q * F.col("new_prices").getItem(n)) for n, q in line_quantities()]
     return priced.withColumns({"old_total": sum_present(old), "new_total": sum_present(new)}).withColumn(
         "impact", F.col("new_total") - F.col("old_total")
     )

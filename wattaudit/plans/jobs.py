@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
-from wattaudit.operators import billed, master, rating, reconcile, reporting, tariffs, usage
+from wattaudit.operators import billed, corrections, master, rating, reconcile, reporting, revenue, tariffs, usage
 from wattaudit.sources.tables import read_table
 
 
@@ -234,6 +234,58 @@ def component_price_impact(spark: SparkSession, base_dir: str, rules: AuditRules
     return reporting.component_price_impact(lines, prices, rules)
 
 
+# Walks between revenue figures, and corrections.
+
+
+def _expected_bills(spark: SparkSession, base_dir: str, rules: AuditRules) -> DataFrame:
+    return rating.expected_bills(*_rating_inputs(spark, base_dir), rules)
+
+
+def revenue_bridge(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Each month's steps from expected to billed revenue, written with the check that they add up."""
+    from wattaudit.plans.publish import publish_revenue_bridge
+    from wattaudit.plans.workspace import fresh_folder
+
+    return publish_revenue_bridge(_recon(spark, base_dir, rules), out_dir or fresh_folder(spark, "revenue-bridge"), rules)
+
+
+def revenue_movement(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """What moved expected revenue from month to month: connections, prices and usage."""
+    (prices,) = _t(spark, base_dir, "price_schedule")
+    return revenue.revenue_movement(_expected_bills(spark, base_dir, rules), prices, rules)
+
+
+def late_correction_impact(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """How late corrected readings changed each month's published revenue."""
+    return revenue.late_correction_impact(*_rating_inputs(spark, base_dir), rules)
+
+
+def prorated_bills(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bills across the tariff change, priced by days on each side of it."""
+    (prices,) = _t(spark, base_dir, "price_schedule")
+    return revenue.prorated_bills(_expected_bills(spark, base_dir, rules), prices, rules)
+
+
+def retailer_frequency_audit(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Retailers' billing frequencies that are no known value, with the bills affected."""
+    retailers, terms = _t(spark, base_dir, "retailer_master", "retailer_billing_terms")
+    return revenue.unknown_frequencies(retailers, terms, _expected_bills(spark, base_dir, rules))
+
+
+def component_variance(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The variance of bills under review by component and by effect: quantity, price, calculation."""
+    return corrections.component_variance(*_reconcile_inputs(spark, base_dir), rules)
+
+
+def rebill_exceptions(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Bills under review after correction; corrected lines and bills that stay open are written."""
+    from wattaudit.plans.publish import publish_corrections
+    from wattaudit.plans.workspace import fresh_folder
+
+    prices, detail = _t(spark, base_dir, "price_schedule", "system_billing_detail")
+    return publish_corrections(_recon(spark, base_dir, rules), detail, prices, out_dir or fresh_folder(spark, "corrections"), rules)
+
+
 # Usage feed and master profiling.
 
 

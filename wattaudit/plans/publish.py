@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
-from wattaudit.operators import billed, master, quality, rating, reconcile, reporting, tariffs, usage
+from wattaudit.operators import billed, corrections, master, quality, rating, reconcile, reporting, revenue, tariffs, usage
 from wattaudit.operators.quality import report, row_rule_checks
 from wattaudit.plans.workspace import join_path, overwrite_partitions, write_report, write_table
 from wattaudit.sources.tables import BillingTables
@@ -127,35 +127,40 @@ def publish_rating(
         bills.unpersist()
 
 
+def reconciliation_checks(tables: BillingTables, recon: DataFrame) -> DataFrame:
+    """Whether the reconciliation holds every bill once, with the billed totals of its lines and a diagnosis."""
+    lines = billed.distinct_lines(tables.system_billing_detail, ["consumption_id", "system_charge_unrounded"])
+    readings = usage.current_readings(tables.monthly_consumption, ("consumption_id",))
+    billed_ids = tables.system_billing_detail.select("consumption_id")
+    return report(
+        quality.check_rollup(lines, recon.where(F.col("system_line_count").isNotNull()), "consumption_id", "system_charge_unrounded", "system_billed_amount_unrounded", "R09", "Billed totals equal summed lines"),
+        quality.check_key_coverage(readings.unionByName(billed_ids).distinct(), recon, "consumption_id", "R02", "Every bill appears once"),
+        row_rule_checks(
+            recon,
+            [
+                quality.RowRule("R02B", "Bills present on both sides", F.col("presence") == "both"),
+                quality.RowRule(
+                    "R11",
+                    "Matched bills carry both totals and a variance",
+                    F.when(
+                        F.col("presence") == "both",
+                        F.col("expected_delivery_charge_unrounded").isNotNull()
+                        & F.col("system_billed_amount_unrounded").isNotNull()
+                        & F.col("billing_variance_unrounded").isNotNull(),
+                    ).otherwise(F.lit(True)),
+                ),
+                quality.RowRule("R12", "Billed bills carry a root cause", F.col("detected_issue_type").isNotNull() | (F.col("presence") == "expected_only")),
+            ],
+        ),
+    )
+
+
 def publish_reconciliation(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES, blocking: set[str] | None = None) -> StageResult:
     """Reconcile, check header totals and coverage, write the reconciliation and exception log."""
     recon = reconcile.reconciliation(tables.monthly_consumption, tables.icp_master, tables.price_schedule, tables.system_billing_detail, rules)
     recon = recon.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lines = billed.distinct_lines(tables.system_billing_detail, ["consumption_id", "system_charge_unrounded"])
-        readings = usage.current_readings(tables.monthly_consumption, ("consumption_id",))
-        billed_ids = tables.system_billing_detail.select("consumption_id")
-        checks = report(
-            quality.check_rollup(lines, recon.where(F.col("system_line_count").isNotNull()), "consumption_id", "system_charge_unrounded", "system_billed_amount_unrounded", "R09", "Billed totals equal summed lines"),
-            quality.check_key_coverage(readings.unionByName(billed_ids).distinct(), recon, "consumption_id", "R02", "Every bill appears once"),
-            row_rule_checks(
-                recon,
-                [
-                    quality.RowRule("R02B", "Bills present on both sides", F.col("presence") == "both"),
-                    quality.RowRule(
-                        "R11",
-                        "Matched bills carry both totals and a variance",
-                        F.when(
-                            F.col("presence") == "both",
-                            F.col("expected_delivery_charge_unrounded").isNotNull()
-                            & F.col("system_billed_amount_unrounded").isNotNull()
-                            & F.col("billing_variance_unrounded").isNotNull(),
-                        ).otherwise(F.lit(True)),
-                    ),
-                    quality.RowRule("R12", "Billed bills carry a root cause", F.col("detected_issue_type").isNotNull() | (F.col("presence") == "expected_only")),
-                ],
-            ),
-        )
+        checks = reconciliation_checks(tables, recon)
         evidence = join_path(out_dir, "checks", "reconciliation")
         rows, passed = _gate("reconciliation", checks, evidence, blocking if blocking is not None else {"R09"})
         outputs = {"checks": evidence}
@@ -170,6 +175,42 @@ def publish_reconciliation(tables: BillingTables, out_dir: str, rules: AuditRule
         recon.unpersist()
 
 
+def reporting_checks(
+    recon: DataFrame, impact: DataFrame, monthly: DataFrame, retailer: DataFrame, category: DataFrame, rules: AuditRules = DEFAULT_RULES
+) -> DataFrame:
+    """Whether price impact and the KPI tables add up and tie to the reconciled bills."""
+    kpi_rules = [
+        quality.RowRule("P04", "Net variance is overbilled minus underbilled", F.abs(F.col("net_billing_variance") - (F.col("overbilled_amount") - F.col("underbilled_amount"))) <= 0.011),
+        quality.RowRule("P05", "Passed plus exceptions equals bills", F.col("passed_bill_count") + F.col("exception_count") == F.col("bill_count")),
+    ]
+    # One-sided bills have no variance, so they take no part.
+    variances = recon.where("billing_variance_unrounded is not null").groupBy("billing_month").agg(
+        F.sum("billing_variance_unrounded").alias("variance"),
+        F.sum("system_billed_amount_unrounded").alias("billed"),
+        F.sum("expected_delivery_charge_unrounded").alias("expected"),
+    )
+    # Each month's revenue is rounded once, by half a cent at most.
+    rounding = Decimal("0.005") * monthly.count()
+    return report(
+        row_rule_checks(
+            impact,
+            [
+                quality.RowRule("P03", "Impact amounts present", F.col("old_total").isNotNull() & F.col("new_total").isNotNull()),
+                quality.RowRule("P11", "Price impact is the charge at new prices minus that at old ones", F.col("impact").eqNullSafe(F.col("new_total") - F.col("old_total"))),
+            ],
+        ),
+        row_rule_checks(
+            variances, [quality.RowRule("P12", "A month's variances add up to billed minus expected revenue", F.col("variance") == F.col("billed") - F.col("expected"))]
+        ),
+        row_rule_checks(monthly, [quality.RowRule(f"{r.test_id}M", r.test_name + " (monthly)", r.passes) for r in kpi_rules]),
+        row_rule_checks(retailer, [quality.RowRule(f"{r.test_id}R", r.test_name + " (retailer)", r.passes) for r in kpi_rules]),
+        row_rule_checks(category, [quality.RowRule(f"{r.test_id}C", r.test_name + " (category)", r.passes) for r in kpi_rules]),
+        quality.check_control_total(monthly, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P08", "Monthly bills tie to the population", rules.variance_tolerance),
+        quality.check_control_total(retailer, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P09", "Retailer bills tie to the population", rules.variance_tolerance),
+        quality.check_control_total(monthly, "expected_revenue", recon, "expected_delivery_charge_unrounded", "P10", "Monthly revenue ties to the population", rounding),
+    )
+
+
 def publish_reporting(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
     """Price impact and the KPI tables, checked against each other and the population."""
     recon = reconcile.reconciliation(tables.monthly_consumption, tables.icp_master, tables.price_schedule, tables.system_billing_detail, rules)
@@ -187,24 +228,10 @@ def publish_reporting(tables: BillingTables, out_dir: str, rules: AuditRules = D
             "retailer_performance_summary": retailer,
             "category_performance_summary": category,
         }
-        kpi_rules = [
-            quality.RowRule("P04", "Net variance is overbilled minus underbilled", F.abs(F.col("net_billing_variance") - (F.col("overbilled_amount") - F.col("underbilled_amount"))) <= 0.011),
-            quality.RowRule("P05", "Passed plus exceptions equals bills", F.col("passed_bill_count") + F.col("exception_count") == F.col("bill_count")),
-        ]
-        # Each month's revenue is rounded once, by half a cent at most.
-        rounding = Decimal("0.005") * monthly.count()
-        checks = report(
-            row_rule_checks(price_impact, [quality.RowRule("P03", "Impact amounts present", F.col("charge_at_2025_rates").isNotNull() & F.col("charge_at_2026_rates").isNotNull())]),
-            row_rule_checks(monthly, [quality.RowRule(f"{r.test_id}M", r.test_name + " (monthly)", r.passes) for r in kpi_rules]),
-            row_rule_checks(retailer, [quality.RowRule(f"{r.test_id}R", r.test_name + " (retailer)", r.passes) for r in kpi_rules]),
-            row_rule_checks(category, [quality.RowRule(f"{r.test_id}C", r.test_name + " (category)", r.passes) for r in kpi_rules]),
-            quality.check_control_total(monthly, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P08", "Monthly bills tie to the population", rules.variance_tolerance),
-            quality.check_control_total(retailer, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P09", "Retailer bills tie to the population", rules.variance_tolerance),
-            quality.check_control_total(monthly, "expected_revenue", recon, "expected_delivery_charge_unrounded", "P10", "Monthly revenue ties to the population", rounding),
-        )
+        checks = reporting_checks(recon, impact, monthly, retailer, category, rules)
         evidence = join_path(out_dir, "checks", "reporting")
         # Unpriced bills (P03) describe the input: they are reported, and the rest is published.
-        blocking = {f"{test}{table}" for test in ("P04", "P05") for table in "MRC"} | {"P08", "P09", "P10"}
+        blocking = {f"{test}{table}" for test in ("P04", "P05") for table in "MRC"} | {"P08", "P09", "P10", "P11", "P12"}
         rows, passed = _gate("reporting", checks, evidence, blocking)
         outputs = {"checks": evidence}
         if passed:
@@ -216,6 +243,34 @@ def publish_reporting(tables: BillingTables, out_dir: str, rules: AuditRules = D
         recon.unpersist()
 
 
+def publish_revenue_bridge(recon: DataFrame, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Write the revenue bridge and the report on whether each month's steps add up; returns the written bridge."""
+    path = join_path(out_dir, "revenue_bridge")
+    write_table(revenue.revenue_bridge(recon, rules), path)
+    bridge = recon.sparkSession.read.parquet(path)
+    adds_up = quality.RowRule("V01", "Steps of a month lead from expected to billed revenue", F.col("gap") == 0)
+    write_report(report(row_rule_checks(revenue.bridge_gaps(bridge), [adds_up])), join_path(out_dir, "checks", "revenue_bridge"))
+    return bridge
+
+
+def publish_corrections(
+    recon: DataFrame, detail: DataFrame, price_schedule: DataFrame, out_dir: str, rules: AuditRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write corrected lines, rebilled bills and those still under review; returns the rebilled bills."""
+    read = recon.sparkSession.read
+    reviewed = corrections.bills_to_correct(recon).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines_path, bills_path = join_path(out_dir, "corrected_lines"), join_path(out_dir, "rebilled_bills")
+        lines = detail.join(reviewed.select("consumption_id"), "consumption_id", "left_semi")
+        write_table(corrections.corrected_lines(lines, price_schedule, rules), lines_path)
+        write_table(corrections.rebilled(reviewed, read.parquet(lines_path), rules), bills_path)
+    finally:
+        reviewed.unpersist()
+    bills = read.parquet(bills_path)
+    write_table(bills.where("status_after = 'REVIEW'"), join_path(out_dir, "unexplained_bills"))
+    return bills
+
+
 def publish_sql_parity(spark: SparkSession, tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
     """Register the tables and views, compare the SQL formulation with the DataFrame one."""
     from wattaudit.plans import sql_views

@@ -102,6 +102,15 @@ SYSTEM_BILLING_DETAIL = _schema(
     ("billed_at", T.TimestampType()),
 )
 
+RETAILER_BILLING_TERMS = _schema(
+    ("retailer_id", S),
+    ("billing_frequency", S),
+    ("effective_from", T.DateType()),
+    ("effective_to", T.DateType()),
+    ("data_origin", S),
+)
+
+# The inputs of an audit run.
 SCHEMAS: dict[str, T.StructType] = {
     "price_schedule": PRICE_SCHEDULE,
     "retailer_master": RETAILER_MASTER,
@@ -111,6 +120,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables that single jobs read besides.
+OTHER_SCHEMAS: dict[str, T.StructType] = {"retailer_billing_terms": RETAILER_BILLING_TERMS}
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table under a folder of Parquet tables (``<name>.parquet``)."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -118,7 +131,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one billing table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema((SCHEMAS | OTHER_SCHEMAS)[name]).parquet(table_path(base_dir, name))
 
 
 @dataclass(frozen=True)
