@@ -165,10 +165,12 @@ def line_flags_sql(rules: AuditRules = DEFAULT_RULES) -> dict[str, str]:
 def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """One row per billed ``consumption_id``: totals, identity from the first line, five flags, label.
 
-    Three grouped aggregates, each combining map-side: per line (which
-    collapses redelivered copies; the line's own attributes ride along as
-    grouping keys and the flags as integer maxima, so Spark can hash-aggregate),
-    per (bill, component) — where a repeated component shows — and per bill.
+    Three grouped aggregates: per line (which collapses redelivered copies
+    map-side; the line's own attributes ride along as grouping keys and the
+    flags as integer maxima, so Spark can hash-aggregate), per (bill,
+    component) — where a repeated component shows — and per bill. Distinct
+    lines are brought together by bill once, which serves the last two and the
+    reconciliation's join.
     """
     flags = line_flags_sql(rules)
     per_line = detail.groupBy(
@@ -176,7 +178,7 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
     ).agg(
         F.expr("max(system_charge_unrounded)").alias("charge"),
         *[F.expr(f"max(CAST(({rule}) AS INT))").alias(name) for name, rule in flags.items()],
-    )
+    ).repartition("consumption_id")
     per_component = per_line.groupBy("consumption_id", "component_name").agg(
         F.expr("count(1)").alias("lines"),
         F.expr("sum(charge)").alias("charge"),

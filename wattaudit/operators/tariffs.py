@@ -7,6 +7,8 @@ It is broadcast to the fact rows only after its size is checked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +76,18 @@ def version_windows(price_schedule: DataFrame) -> DataFrame:
     return tariff_rows(price_schedule, ("price_year", "effective_from", "effective_to"))
 
 
+def flag_covered(periods: DataFrame, price_schedule: DataFrame, flag: str, also: Callable[[Column], Column] = lambda window: F.lit(True)) -> DataFrame:
+    """Add ``flag``: whether some tariff window covers the billing period and passes ``also``.
+
+    ``also`` gets the window as a struct. The windows (one per version as a
+    rule) come as a single array, so the periods need no join.
+    """
+    windows = price_schedule.agg(F.collect_set(F.struct("price_year", "effective_from", "effective_to"))).scalar()
+    start, end = F.col("billing_period_start"), F.col("billing_period_end")
+    found = F.exists("_windows", lambda w: covers(w["effective_from"], w["effective_to"], start, end) & also(w))
+    return periods.withColumn("_windows", windows).withColumn(flag, F.coalesce(found, F.lit(False))).drop("_windows")
+
+
 def price_version(current: DataFrame, price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Each reading's version by period start, whether that version covers the whole
     period, and whether the period crosses the newest version's start."""
@@ -83,24 +97,14 @@ def price_version(current: DataFrame, price_schedule: DataFrame, rules: AuditRul
         "billing_period_end",
         version_for_period(F.col("billing_period_start"), rules).alias("price_year"),
     )
-    windows = version_windows(price_schedule).withColumnRenamed("price_year", "w_year")
-    covered = (
-        readings.join(
-            windows,
-            (F.col("w_year") == F.col("price_year"))
-            & covers(F.col("effective_from"), F.col("effective_to"), F.col("billing_period_start"), F.col("billing_period_end")),
-            "left_semi",
-        )
-        .select("consumption_id")
-        .withColumn("period_covered", F.lit(True))
-    )
+    readings = flag_covered(readings, price_schedule, "period_covered", lambda w: w["price_year"] == F.col("price_year"))
     change = F.lit(rules.change_date)
-    return readings.join(covered, "consumption_id", "left").select(
+    return readings.select(
         "consumption_id",
         "billing_period_start",
         "billing_period_end",
         "price_year",
-        F.coalesce(F.col("period_covered"), F.lit(False)).alias("period_covered"),
+        "period_covered",
         ((F.col("billing_period_start") < change) & (F.col("billing_period_end") >= change)).alias("crosses_change"),
     )
 

@@ -331,12 +331,14 @@ def missing_usage_months(spark: SparkSession, base_dir: str, rules: AuditRules =
     return missing(icps, consumption, rules)
 
 
-def quarantine_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current readings split into accepted and quarantined, with every rule broken."""
+def quarantine_usage(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current readings split into accepted and quarantined, with every rule broken; both are written to ``out_dir`` if given."""
     from wattaudit.operators.coverage import quarantine_usage as quarantine
+    from wattaudit.plans.publish import publish_quarantine
 
     consumption, icps, prices = _rating_inputs(spark, base_dir)
-    return quarantine(usage.current_readings(consumption), icps, prices)
+    current = usage.current_readings(consumption)
+    return publish_quarantine(current, icps, prices, out_dir) if out_dir else quarantine(current, icps, prices)
 
 
 # Checks.
@@ -394,7 +396,7 @@ def sql_data_quality(spark: SparkSession, base_dir: str, rules: AuditRules = DEF
 def reconcile_matched(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """SQL reconciliation of bills present on both sides."""
     _sql_session(spark, base_dir, rules, with_results=True)
-    return spark.table("sql_reconciliation")
+    return spark.table("sql_reconciliation").drop("material_variance")
 
 
 def sql_monthly_revenue(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
-from wattaudit.operators import billed, corrections, master, quality, rating, reconcile, reporting, revenue, tariffs, usage
+from wattaudit.operators import billed, corrections, coverage, master, quality, rating, reconcile, reporting, revenue, tariffs, usage
 from wattaudit.operators.quality import report, row_rule_checks
 from wattaudit.plans.workspace import join_path, overwrite_partitions, write_report, write_table
 from wattaudit.sources.tables import BillingTables
@@ -271,6 +271,19 @@ def publish_corrections(
     return bills
 
 
+def publish_quarantine(current: DataFrame, icp_master: DataFrame, price_schedule: DataFrame, out_dir: str) -> DataFrame:
+    """Write accepted readings, quarantined readings with their reasons, and counts per reason; returns all judged readings."""
+    judged_path = join_path(out_dir, "judged_usage")
+    write_table(coverage.quarantine_flags(current, icp_master, price_schedule), judged_path)
+    judged = current.sparkSession.read.parquet(judged_path)
+    quarantined = judged.where(~F.col("accepted")).drop("accepted")
+    write_table(judged.where("accepted").drop("accepted", "reasons"), join_path(out_dir, "accepted_usage"))
+    write_table(quarantined, join_path(out_dir, "quarantined_usage"))
+    per_reason = quarantined.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("readings"))
+    write_report(per_reason.orderBy("reason"), join_path(out_dir, "checks", "quarantine"))
+    return judged.select(*coverage.QUARANTINE_COLUMNS)
+
+
 def publish_sql_parity(spark: SparkSession, tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
     """Register the tables and views, compare the SQL formulation with the DataFrame one."""
     from wattaudit.plans import sql_views
