@@ -51,3 +51,16 @@ def test_results_do_not_depend_on_partition_count(spark, sf01):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and len(a) > 0
     assert os.path.isdir(sf01)
+
+
+def test_large_tables_are_read_and_shuffled_no_more_than_needed(spark, sf01):
+    """Scans of a table's file and exchanges, planned without broadcasts, as for tables too large for them."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        scans = {name: _plan(getattr(jobs, name)(spark, sf01)).count("monthly_consumption.parquet") for name in ("price_version", "quarantine_usage", "validate_inputs", "sql_data_quality", "sql_parity_check")}
+        exchanges = _plan(jobs.classify_root_cause(spark, sf01)).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert scans == {"price_version": 1, "quarantine_usage": 1, "validate_inputs": 4, "sql_data_quality": 3, "sql_parity_check": 4}
+    assert exchanges == 2
