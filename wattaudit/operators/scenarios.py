@@ -7,10 +7,10 @@ the labels are scored against the truth table.
 
 Targets are drawn repeatably: per defect type, the bills with the smallest
 MD5 of ``type:consumption_id``, independent of partitioning and row order.
-Each draw is a distributed top-k (each partition keeps its k best rows), and
-because a type can lose at most the picks of earlier types, the top
-``(position + 1) * k`` candidates of each type are enough; only that bounded
-candidate set is resolved in draw order.
+One pass ranks the bills for all types (each partition keeps its best rows
+before the shuffle), and because a type can lose at most the picks of earlier
+types, the top ``(position + 1) * k`` candidates of each type are enough; only
+that bounded candidate set is resolved in draw order.
 """
 
 from __future__ import annotations
@@ -59,19 +59,16 @@ def _hash(defect_type: str) -> Column:
 def defect_targets(bills: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per defect type, in draw order, the k unused eligible bills with the smallest hash."""
     k = rules.defects_per_type
-    eligible = eligible_bills(bills).select("consumption_id", "price_year")
-    candidates = None
+    by_hash = Window.partitionBy("defect_type").orderBy("h", "consumption_id")
+    draws = []
     for position, defect in enumerate(DEFECT_DRAW_ORDER):
-        pool = eligible.where(F.col("price_year") == rules.new_version) if defect == OLD_PRICE_APPLIED else eligible
-        top = (
-            pool.select("consumption_id", F.lit(defect).alias("defect_type"), _hash(defect).alias("h"))
-            .orderBy("h", "consumption_id")
-            .limit((position + 1) * k)
-        )
-        candidates = top if candidates is None else candidates.unionByName(top)
+        entry = F.struct(F.lit(defect).alias("defect_type"), _hash(defect).alias("h"), F.lit((position + 1) * k).alias("wanted"))
+        draws.append(F.when(F.col("price_year") == rules.new_version, entry) if defect == OLD_PRICE_APPLIED else entry)
+    hashed = eligible_bills(bills).select("consumption_id", F.inline(F.array_compact(F.array(*draws))))
+    ranked = hashed.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= len(DEFECT_DRAW_ORDER) * k)
     ensure_checkpoint_dir(bills.sparkSession)
-    candidates = candidates.checkpoint(eager=True)
-    by_hash = Window.partitionBy("defect_type").orderBy("h", "consumption_id")
+    # A few rows per type are left; in one partition, the draws below need no shuffles.
+    candidates = ranked.where("place <= wanted").select("consumption_id", "defect_type", "h").coalesce(1).checkpoint(eager=True)
     picked = None
     for defect in DEFECT_DRAW_ORDER:
         pool = candidates.where(F.col("defect_type") == defect)

@@ -7,6 +7,7 @@ computed once and persisted for the checks and the writes, then released.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -48,7 +49,9 @@ def publish_tariff_checks(tables: BillingTables, out_dir: str, rules: AuditRules
     checks = quality.validate_tariffs(tables.price_schedule, rules).withColumn("detail", F.lit(""))
     boundary = tariffs.boundary_checks(tables.price_schedule, rules)
     changes = tariffs.tariff_change_analysis(tables.price_schedule, rules)
+    components = tables.price_schedule.select("price_category_code", "component_name").distinct().count()
     change_checks = report(
+        quality.check_row_count(changes, "P-R", "One comparison row for each priced component", components),
         row_rule_checks(boundary, [quality.RowRule("P-B", "Boundary dates select the expected version", F.col("passed"))]),
         row_rule_checks(
             changes,
@@ -361,6 +364,21 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
 STAGES = ("tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity")
 
 
+def stage_runners(
+    spark: SparkSession, tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES, input_blocking: set[str] | None = None
+) -> dict[str, Callable[[], StageResult]]:
+    """Every publishing stage by name, ready to run."""
+    return {
+        "tariffs": lambda: publish_tariff_checks(tables, out_dir, rules),
+        "inputs": lambda: publish_input_checks(tables, out_dir, rules, input_blocking),
+        "rating": lambda: publish_rating(tables, out_dir, rules),
+        "reconciliation": lambda: publish_reconciliation(tables, out_dir, rules),
+        "reporting": lambda: publish_reporting(tables, out_dir, rules),
+        "sql_parity": lambda: publish_sql_parity(spark, tables, out_dir, rules),
+        "control_test": lambda: publish_control_test(tables, out_dir, rules),
+    }
+
+
 def full_audit(
     spark: SparkSession,
     tables: BillingTables,
@@ -374,14 +392,7 @@ def full_audit(
     by default); a feed known to carry repairable faults can let the run go
     on to rating while the input report still records every failure.
     """
-    runners = {
-        "tariffs": lambda: publish_tariff_checks(tables, out_dir, rules),
-        "inputs": lambda: publish_input_checks(tables, out_dir, rules, input_blocking),
-        "rating": lambda: publish_rating(tables, out_dir, rules),
-        "reconciliation": lambda: publish_reconciliation(tables, out_dir, rules),
-        "reporting": lambda: publish_reporting(tables, out_dir, rules),
-        "sql_parity": lambda: publish_sql_parity(spark, tables, out_dir, rules),
-    }
+    runners = stage_runners(spark, tables, out_dir, rules, input_blocking)
     results = []
     for stage in STAGES:
         result = runners[stage]()
@@ -402,3 +413,8 @@ def stage_report(spark: SparkSession, results: list[StageResult]) -> DataFrame:
         rows,
         "stage string, test_id string, test_name string, test_status string, failure_count bigint, detail string, stage_published boolean",
     )
+
+
+def publish_stage(spark: SparkSession, stage: str, tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
+    """Run one stage by name: those of a full audit, or ``control_test``."""
+    return stage_runners(spark, tables, out_dir, rules)[stage]()
