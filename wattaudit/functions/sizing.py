@@ -17,17 +17,18 @@ TARIFF_ROW_BOUND = 100_000
 REFERENCE_ROW_BOUND = 1_000_000
 
 
-_checked: dict[tuple[int, int], bool] = {}
+_checked: dict[tuple[int, int, int, frozenset[str]], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the bound is exceeded. Its outcome is remembered for the same plan within
-    the same Spark application, so a dimension used by many jobs is counted once.
+    the bound is exceeded. Its outcome is remembered for the same plan over the
+    same files within the same Spark application, so a dimension used by many
+    jobs is counted once, and again after files were added.
     """
-    key = (id(df.sparkSession.sparkContext), df.semanticHash())
+    key = (id(df.sparkSession.sparkContext), df.semanticHash(), max_rows, frozenset(df.inputFiles()))
     fits = _checked.get(key)
     if fits is None:
         fits = df.limit(max_rows + 1).count() <= max_rows

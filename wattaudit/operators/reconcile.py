@@ -1,7 +1,8 @@
 """Reconciliation: expected bills against billed totals, judged, diagnosed and triaged.
 
 Both sides arrive hash-partitioned on ``consumption_id`` by their own
-aggregates, so the full outer join adds no shuffle of its own.
+aggregates, so the full outer join adds no shuffle of its own, unless the
+connection master is too large to broadcast and moved the readings.
 """
 
 from __future__ import annotations
