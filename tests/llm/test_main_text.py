@@ -27,6 +27,16 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f'<div class="content-sidebar-wrap"><main><article><p>{LONG}</p></article></main><p>{LONG}</p></div>', LONG),
+    (f'<main><div id="has-sidebar"><article><p>{LONG}</p><div class="related"><article>{LONG}</article></div></article></div></main>', LONG),
+    (f'<main><article>{LONG}</article><ol id="comments"><li><article class="comment-body">{LONG}</article></li></ol></main>', LONG),
+    (f'<div class="sidebar"><article>{LONG}</div><p>Short.</p>', f"{LONG}\nShort."),
+])
+def test_names_around_an_article_do_not_rule_it_out(html, text):
+    assert main_text(html) == text
+
+
 def test_open_blocks_follow_their_neighbours():
     assert second_pass([None, True, None, False, None, None, True], [False] * 7) == [True, True, True, False, False, True, True]
     assert second_pass([None, False], [True, True]) == [True, False]

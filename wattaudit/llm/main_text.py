@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags. Blocks in elements that never
 hold an article, such as menus and forms, are left out by their tag or class
-name. The first pass decides what it can from a block alone: many links speak
+name; a name around an article or main element says nothing about that element,
+since layout wrappers are often named after the sidebar next to it. The first pass decides what it can from a block alone: many links speak
 against it, length together with a usual share of stop words speaks for it.
 Blocks that are short or unusual stay open. The second pass gives them the
 label of the nearest decided neighbour; inside an article element, open blocks
@@ -40,6 +41,8 @@ BOILERPLATE_NAMES = frozenset(
     header menu modal nav navbar navigation newsletter notice notices pagination popup promo related reply replies respond share sharing
     sidebar social sponsor sponsored subscribe subscription toolbar widget complementary contentinfo search""".split()
 )
+#: Names of readers' comments, each of which may be an article element of its own.
+COMMENT_NAMES = frozenset("comment comments reply replies".split())
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MOST_LINKED = 0.3
 LEAST_CHARS = 70
@@ -52,14 +55,15 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, hidden, boilerplate
+        self.open: list[tuple[str, bool, bool, frozenset[str]]] = []  # tag, hidden, boilerplate by tag, names around it
+        self.names: frozenset[str] = frozenset()  # boilerplate names that hold here
         self.hidden = self.ruled_out = self.links = self.linked = self.articles = 0
         self.parts: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, self.ruled_out > 0, self.articles > 0))
+            self.blocks.append((text, self.linked, self.ruled_out > 0 or bool(self.names), self.articles > 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -71,13 +75,20 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.links += 1
-        named = any(
-            part.lower() in BOILERPLATE_NAMES for name, value in attrs if name in ("class", "id", "role") and value for part in NAME_PART.findall(value)
+        names = BOILERPLATE_NAMES.intersection(
+            part.lower() for name, value in attrs if name in ("class", "id", "role") and value for part in NAME_PART.findall(value)
         )
         hidden = tag in HIDDEN_TAGS or any(name == "hidden" for name, _ in attrs)
         # A header inside an article holds its headline; a page's own header does not.
-        ruled_out = (named and tag not in ("html", "body", "article", "main")) or (tag in BOILERPLATE_TAGS and not (tag == "header" and self.articles))
-        self.open.append((tag, hidden, ruled_out))
+        ruled_out = tag in BOILERPLATE_TAGS and not (tag == "header" and self.articles)
+        self.open.append((tag, hidden, ruled_out, self.names))
+        if tag in ARTICLE_TAGS:
+            # Names around it end here, but not for a comment among comments or an article within another one.
+            comment = names & COMMENT_NAMES and self.names & COMMENT_NAMES
+            if not comment and not (tag == "article" and any(name == tag for name, *_ in self.open[:-1])):
+                self.names = frozenset()
+        elif tag not in ("html", "body"):
+            self.names |= names
         self.hidden += hidden
         self.ruled_out += ruled_out
         self.articles += tag in ARTICLE_TAGS
@@ -85,10 +96,10 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-        if tag in VOID_TAGS or not any(name == tag for name, _, _ in self.open):
+        if tag in VOID_TAGS or not any(name == tag for name, *_ in self.open):
             return
         while self.open:  # closes what was left open inside
-            name, hidden, ruled_out = self.open.pop()
+            name, hidden, ruled_out, self.names = self.open.pop()
             self.hidden -= hidden
             self.ruled_out -= ruled_out
             self.links -= name == "a"
