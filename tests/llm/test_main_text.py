@@ -37,6 +37,12 @@ def test_names_around_an_article_do_not_rule_it_out(html, text):
     assert main_text(html) == text
 
 
+def test_linked_blocks_of_an_article_stay():
+    story = f'<h2><a href="x">Headline</a></h2><p>{LONG}</p><p>See <a href="y">the study</a>.</p><ol><li><a href="z">Reference</a></li></ol>'
+    assert main_text(f'<p><a href="/">Home</a></p><article>{story}</article>') == f"Headline\n{LONG}\nSee the study.\nReference"
+    assert main_text(story) == LONG
+
+
 def test_open_blocks_follow_their_neighbours():
     assert second_pass([None, True, None, False, None, None, True], [False] * 7) == [True, True, True, False, False, True, True]
     assert second_pass([None, False], [True, True]) == [True, False]

@@ -7,7 +7,8 @@ since layout wrappers are often named after the sidebar next to it. The first pa
 against it, length together with a usual share of stop words speaks for it.
 Blocks that are short or unusual stay open. The second pass gives them the
 label of the nearest decided neighbour; inside an article element, open blocks
-belong to the article.
+belong to the article, and links speak against none, as headlines and
+references are often linked.
 """
 
 from __future__ import annotations
@@ -114,10 +115,10 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def first_pass(text: str, linked: int) -> bool | None:
-    """True for main text, False for boilerplate, None for a block that its neighbours decide."""
+def first_pass(text: str, linked: int, in_article: bool) -> bool | None:
+    """True for main text, False for boilerplate, None for a block that the second pass decides."""
     if linked > MOST_LINKED * len(text):
-        return False
+        return None if in_article else False
     words = text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
     return True if len(text) >= LEAST_CHARS and stops >= LEAST_STOP_WORDS * len(words) else None
@@ -147,7 +148,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = [(text, linked, article) for text, linked, out, article in parser.blocks if not out]
-    kept = second_pass([first_pass(text, linked) for text, linked, _ in blocks], [article for *_, article in blocks])
+    kept = second_pass([first_pass(*block) for block in blocks], [article for *_, article in blocks])
     return "\n".join(text for (text, *_), keep in zip(blocks, kept) if keep)
 
 
