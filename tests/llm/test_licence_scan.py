@@ -19,6 +19,59 @@ CASES = {
     "He lost his driving license in the park.": [],
 }
 
+#: The headers that the licences themselves ask for, wrapped as published.
+GPL_END = """
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+GPL_START = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version.
+"""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.
+
+You should have received a copy of the GNU Lesser General Public
+License along with this library; if not, write to the Free Software
+Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA  02110-1301  USA
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+HEADERS = {
+    GPL_START.format(";", ";", 2) + GPL_END: ["GPL-2.0-or-later"],
+    GPL_START.format(":", ",", 3) + GPL_END: ["GPL-3.0-or-later"],
+    "".join(f" * {line}\n" for line in (GPL_START.format(":", ",", 3) + GPL_END).split("\n")): ["GPL-3.0-or-later"],
+    LGPL: ["LGPL-2.1-or-later"],
+    "See the GNU\nGeneral Public License for more details.": ["GPL"],
+    MPL: ["MPL-2.0"],
+    "// SPDX-License-Identifier: BSD-3-Clause\n// Copyright of the authors": ["BSD-3-Clause"],
+    "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */\nint x;": ["GPL-2.0", "MIT"],
+    "# SPDX-License-Identifier: LGPL-2.1+\n# All rights\n# reserved": ["All-rights-reserved", "LGPL-2.1-or-later"],
+    "spdx-license-identifier: apache-2.0": ["Apache-2.0"],
+    "See the GNU General Public License for more details. " * 9000: ["GPL"],
+    "Shared under CC BY-ND 4.0.": ["CC-BY-ND"],
+    "Under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA"],
+}
+
+
+def test_standard_headers(spark):
+    got = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(HEADERS))).collect()}
+    assert [got[i] for i in range(len(HEADERS))] == list(HEADERS.values())
+
 
 def test_notices(spark):
     texts = [*CASES, *odd_texts()]

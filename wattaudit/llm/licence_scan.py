@@ -1,10 +1,11 @@
 """Recognising licence notices sentence by sentence.
 
-A text is cut into sentences, each is normalised, and known licence sentences
-are replaced by identifiers. Rules then match sequences of identifiers: the
-sentences of a rule must follow each other in order, with nothing but unknown
-text between them. A sequence that a longer rule explains is not given to a
-shorter one again, so a BSD notice of three clauses is not reported as one of two.
+A text is cut into sentences, each is normalised, and the known licence phrases
+in it are replaced by identifiers, in order. Rules then match sequences of
+identifiers: the phrases of a rule must follow each other in order, with nothing
+but unknown text between them. The longest rule that fits at a place explains
+it, so a BSD notice of three clauses is not reported as one of two, and the
+closing sentences of a GNU notice are not reported as a licence of their own.
 """
 
 from __future__ import annotations
@@ -14,94 +15,134 @@ from pyspark.sql import functions as F
 
 from wattaudit.llm.words import let
 
-#: Known sentences, normalised (lower case, runs of other characters than letters, digits and dots turned into one
-#: space), as regular expressions that the whole sentence must match; the first that matches names it.
-SENTENCES = (
-    ("apache2", r".*\blicensed under the apache license version 2(\.0)?\b.*"),
-    ("apache2", r".*\bspdx license identifier apache 2\.0\b.*"),
-    ("mit", r".*\b(released|licensed|distributed|available) under the (terms of the )?mit license\b.*"),
-    ("mit", r".*\bspdx license identifier mit\b.*"),
-    ("mitgrant", r".*\bpermission is hereby granted free of charge to any person obtaining a copy\b.*"),
-    ("mitnotice", r".*\babove copyright notice and this permission notice shall be included\b.*"),
-    ("lgpl", r".*\bgnu (lesser|library) general public license\b.*"),
-    ("agpl3", r".*\bgnu affero general public license\b.*"),
-    ("gpl3", r".*\bgnu general public license( as published by the free software foundation)?( either)? version 3\b.*"),
-    ("gpl2", r".*\bgnu general public license( as published by the free software foundation)?( either)? version 2\b.*"),
-    ("gpl", r".*\bgnu general public license\b.*"),
-    ("orlater", r".*\bany later version\b.*"),
-    ("mpl2", r".*\bmozilla public license (v\. |version )?2\.0\b.*"),
-    ("bsduse", r".*\bredistribution and use in source and binary forms\b.*\bpermitted\b.*"),
-    ("bsdsource", r".*\bredistributions of source code must retain the above copyright notice\b.*"),
-    ("bsdbinary", r".*\bredistributions in binary form must reproduce the above copyright notice\b.*"),
-    ("bsdnames", r".*\bneither the name\b.*\bmay be used to endorse or promote products\b.*"),
-    ("ccbync", r".*\b(cc by nc|creative commons attribution non ?commercial)( (international|license))?( [0-9]\.[0-9])?\b.*"),
-    ("ccbysa", r".*\b(cc by sa|creative commons attribution share ?alike)( (international|license))?( [0-9]\.[0-9])?\b.*"),
-    ("ccby", r".*\b(cc by|creative commons attribution)( (international|license))?( [0-9]\.[0-9])?\b.*"),
-    ("cc0", r".*\b(cc0|dedicated to the public domain)\b.*"),
-    ("reserved", r".*\ball rights reserved\b.*"),
+#: The GNU licences as notices write them.
+GNU = {
+    "lgpl": "gnu (?:lesser|library) general public license",
+    "agpl": "gnu affero general public license",
+    "gpl": "gnu general public license",
+}
+#: Versions of the GNU licences: identifier, licence, version as a regular expression.
+GNU_VERSIONS = (
+    ("gpl3", "GPL-3.0", "3"),
+    ("gpl2", "GPL-2.0", "2"),
+    ("lgpl3", "LGPL-3.0", "3"),
+    ("lgpl21", "LGPL-2.1", r"2\.1"),
+    ("lgpl2", "LGPL-2.0", "2"),
+    ("agpl3", "AGPL-3.0", "3"),
 )
-#: Sequences of sentence identifiers and the licence each stands for, longest sequences first.
+CC_BY = r"(?:cc by|creative commons attribution)"
+CC_NC, CC_SA, CC_ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s?)"
+#: Known phrases, normalised (lower case, runs of other characters than letters, digits and dots turned into one
+#: space), as regular expressions; the first that matches at a place names it.
+PHRASES = (
+    ("apache2", r"licensed under the apache license version 2(?:\.0)?"),
+    ("mit", r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit license"),
+    ("mitgrant", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mitnotice", r"above copyright notice and this permission notice shall be included"),
+    *[(f"{family}ref", rf"(?:see the {name} for more details|received a copy of the {name})") for family, name in GNU.items()],
+    *[
+        (known, rf"{GNU[known.rstrip('0123456789')]}(?: as published by the free software foundation)?(?: either)? (?:version |v\.? ?){version}(?:\.0)?(?!\.?[0-9])")
+        for known, _, version in GNU_VERSIONS
+    ],
+    *GNU.items(),
+    ("orlater", r"any later version"),
+    ("mpl2", r"mozilla public license (?:v\. |version )?2\.0"),
+    ("bsduse", r"redistribution and use in source and binary forms\b.*?\bpermitted"),
+    ("bsdsource", r"redistributions of source code must retain the above copyright notice"),
+    ("bsdbinary", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsdnames", r"neither the name\b.*?\bmay be used to endorse or promote products"),
+    ("ccbyncsa", CC_BY + CC_NC + CC_SA),
+    ("ccbyncnd", CC_BY + CC_NC + CC_ND),
+    ("ccbync", CC_BY + CC_NC),
+    ("ccbysa", CC_BY + CC_SA),
+    ("ccbynd", CC_BY + CC_ND),
+    ("ccby", CC_BY),
+    ("cc0", r"(?:cc0|dedicated to the public domain)"),
+    ("reserved", r"all rights reserved"),
+)
+GNU_REFERENCES = "(?: [al]?gplref)*+"
+#: Sequences of identifiers, as regular expressions, and the licence each stands for; longer ones come first.
 RULES = (
-    (("bsduse", "bsdsource", "bsdbinary", "bsdnames"), "BSD-3-Clause"),
-    (("bsduse", "bsdsource", "bsdbinary"), "BSD-2-Clause"),
-    (("mitgrant", "mitnotice"), "MIT"),
-    (("gpl3", "orlater"), "GPL-3.0-or-later"),
-    (("gpl2", "orlater"), "GPL-2.0-or-later"),
-    (("apache2",), "Apache-2.0"),
-    (("mit",), "MIT"),
-    (("mitgrant",), "MIT"),
-    (("lgpl",), "LGPL"),
-    (("agpl3",), "AGPL-3.0"),
-    (("gpl3",), "GPL-3.0"),
-    (("gpl2",), "GPL-2.0"),
-    (("gpl",), "GPL"),
-    (("mpl2",), "MPL-2.0"),
-    (("ccbync",), "CC-BY-NC"),
-    (("ccbysa",), "CC-BY-SA"),
-    (("ccby",), "CC-BY"),
-    (("cc0",), "CC0-1.0"),
-    (("reserved",), "All-rights-reserved"),
+    ("bsduse bsdsource bsdbinary bsdnames", "BSD-3-Clause"),
+    ("bsduse bsdsource bsdbinary", "BSD-2-Clause"),
+    ("mitgrant mitnotice", "MIT"),
+    *[(f"{known} orlater{GNU_REFERENCES}", f"{name}-or-later") for known, name, _ in GNU_VERSIONS],
+    *[(f"{known}{GNU_REFERENCES}", name) for known, name, _ in GNU_VERSIONS],
+    (f"lgpl(?:ref)?{GNU_REFERENCES}", "LGPL"),
+    (f"agpl(?:ref)?{GNU_REFERENCES}", "AGPL-3.0"),
+    (f"gpl(?:ref)?{GNU_REFERENCES}", "GPL"),
+    ("apache2", "Apache-2.0"),
+    ("mit", "MIT"),
+    ("mitgrant", "MIT"),
+    ("mpl2", "MPL-2.0"),
+    ("ccbyncsa", "CC-BY-NC-SA"),
+    ("ccbyncnd", "CC-BY-NC-ND"),
+    ("ccbync", "CC-BY-NC"),
+    ("ccbysa", "CC-BY-SA"),
+    ("ccbynd", "CC-BY-ND"),
+    ("ccby", "CC-BY"),
+    ("cc0", "CC0-1.0"),
+    ("reserved", "All-rights-reserved"),
 )
 # A sentence without any of these words is in no known notice.
-HINT = r"(?i)licen[sc]e|permission|redistribution|neither the name|later version|creative commons|\bcc|public domain|rights reserved"
+HINT = r"(?i)licen[sc]e|permission|redistribution|neither\W+the\W+name|later\W+version|creative\W+commons|\bcc|public\W+domain|rights\W+reserved"
+# An SPDX line names its licences itself: identifiers joined by AND or OR, each perhaps WITH an exception.
+SPDX_TAG = "(?i:SPDX[- ]License[- ]Identifier:)"
+SPDX_NAME = r"[(\x20\t]*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?[)\x20\t]*"
+SPDX = rf"{SPDX_TAG}{SPDX_NAME}(?:\b(?:AND|OR|WITH)\b{SPDX_NAME})*+"
 
 
-def sentence_id(sentence: Column) -> Column:
-    """Identifier of a known licence sentence, else null."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " "))
+def first_known(text: Column, known: tuple[tuple[str, str], ...]) -> Column:
+    """The name of the first (pattern, name) whose pattern the whole text matches."""
+    return F.coalesce(*[F.when(text.rlike(f"^(?:{pattern})$"), F.lit(name)) for pattern, name in known])
+
+
+def spdx_ids(sentence: Column) -> Column:
+    """``spdx:`` and the licence for each one that SPDX lines name; "only" is left out, as in the names of :data:`RULES`."""
+    lines = F.array_join(F.regexp_extract_all(sentence, F.lit(SPDX), F.lit(0)), " ")
+    names = F.regexp_replace(F.regexp_replace(lines, rf"{SPDX_TAG}|\bWITH\s+[^\s()]+|\b(?:AND|OR)\b(?![.:+-])|[()]", " "), r"(?i)-only(?=\s|$)", "")
+    names = F.regexp_replace(names, r"(?<=[0-9])\+(?=\s|$)", "-or-later")
+    return F.transform(F.regexp_extract_all(names, F.lit(r"\S+"), F.lit(0)), lambda name: F.concat(F.lit("spdx:"), name))
 
-    def known(text: Column) -> Column:
-        return F.coalesce(*[F.when(text.rlike(f"(?s)^{pattern}$"), F.lit(name)) for name, pattern in SENTENCES])
 
-    return F.when(sentence.rlike(HINT), let(plain, known))
+def phrase_ids(sentence: Column) -> Column:
+    """Identifiers of the known phrases in a sentence, in order."""
+    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " "))
+    known = tuple((pattern, name) for name, pattern in PHRASES)
+    found = F.regexp_extract_all(plain, F.lit(rf"\b(?:{'|'.join(pattern for pattern, _ in known)})\b"), F.lit(0))
+    return F.transform(found, lambda phrase: first_known(phrase, known))
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the text's known licence sentences, in order. Wrapped notices are read across single line breaks."""
+    """Identifiers of the text's known licence phrases, in order. Wrapped notices are read across single line breaks."""
+    # Sentences end at a full stop before white space, but for that of "v. 2.0", and at a blank line; an SPDX line starts one.
+    pieces = F.split(text, rf"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n|(?={SPDX_TAG})")
+    none = F.array().cast("array<string>")
 
-    def of(pieces: Column) -> Column:
-        return F.array_compact(F.transform(pieces, sentence_id))
+    def of(sentence: Column) -> Column:
+        tagged = F.when(sentence.rlike(SPDX_TAG), spdx_ids(sentence)).otherwise(none)
+        return F.concat(tagged, phrase_ids(F.regexp_replace(sentence, SPDX, " ")))
 
-    # Sentences end at a full stop before white space, or at the end of a line that closes with one or starts a new sentence.
-    pieces = F.split(text, r"(?<=[.!?;])\s+|\n\s*\n|\n(?=\p{Lu})")
-    return F.when(text.rlike(HINT), of(pieces)).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(HINT), F.flatten(F.transform(F.filter(pieces, lambda piece: piece.rlike(HINT)), of))).otherwise(none)
 
 
 def licences(ids: Column) -> Column:
     """Distinct licences whose rules match the sequence of identifiers, by name."""
-    sequence = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
-    found = []
-    for parts, name in RULES:
-        pattern = "  ".join(parts)
-        found.append(F.when(sequence.contains(f" {pattern} "), F.lit(name)))
-        sequence = F.regexp_replace(sequence, f" {pattern} ", " ")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))
+    rules = "|".join(pattern for pattern, _ in RULES)
+    found = F.regexp_extract_all(F.array_join(ids, " "), F.lit(rf"(?<!\S)(?:spdx:\S+|{rules})(?!\S)"), F.lit(0))
+
+    def name(match: Column) -> Column:
+        given = F.substring(match, 6, 1000)
+        usual = [F.when(F.lower(given) == known.lower(), known) for known in sorted({known for _, known in RULES})]
+        return F.when(match.startswith("spdx:"), F.coalesce(*usual, given)).otherwise(first_known(match, RULES))
+
+    return F.array_sort(F.array_distinct(F.transform(found, name)))
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, sentences, licences) of every document, one row per input row.
 
-    ``sentences`` lists the known licence sentences in order, ``licences`` the
+    ``sentences`` lists the known licence phrases in order, ``licences`` the
     licences they make up; both are empty for a null or empty text and for one
     without a notice. Repeated notices count once in ``licences``.
     """
