@@ -54,6 +54,25 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(rows[i].base == rows[i].spans for i in rows if i != 20)
 
 
+def test_contexts_reveal_identifiers_written_in_groups(spark):
+    def card(i: int) -> str:
+        digits = f"4012{i:011d}"
+        return next(digits + d for d in "0123456789" if valid("card", digits + d))
+
+    def grouped(number: str) -> str:
+        return " ".join(number[i:i + 4] for i in range(0, 16, 4))
+
+    texts = [f"text {i} please call me +1 (386) 555-{1000 + i} today" for i in range(20)]
+    texts += [f"order {i} was paid by card {(card(i), grouped(card(i)))[i % 2]}." for i in range(8)]
+    hidden = {
+        "you may call me (386) 555-3733.": "(386) 555-3733", "you may call me 386 555 3733 at 5": "386 555 3733", "please call me 386.555.3733, thanks": "386.555.3733",
+        "it was paid by card 4012 0000 0000 0000 (old)": "4012 0000 0000 0000", "you may call me 12 34567th": None,
+    }
+    rows = {r.doc_id: r for r in find_personal_data(documents(spark, texts + list(hidden))).collect()}
+    found = [[text[start:end] for start, _, end in spans(rows[len(texts) + i].spans)] for i, text in enumerate(hidden)]
+    assert found == [[value] if value else [] for value in hidden.values()]
+
+
 def test_running_totals(spark):
     for n in (0, 1, 255, 256, 257, 1000):
         got = spark.createDataFrame([(list(range(n)),)], "x array<int>")

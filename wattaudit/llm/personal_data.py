@@ -29,9 +29,16 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PATTERNS = dict(zip(KINDS, (EMAIL, IP, CARD, PHONE)))
-# What may be an identifier: a match of a base pattern, or a word with five digits or more in it.
-TOKEN = rf"(?<!{NOT_SPACE})(?:[^\x20\x09-\x0D0-9]*+[0-9]){{5}}{NOT_SPACE}*+"
-CANDIDATE = "|".join((PHONE, EMAIL, IP, TOKEN))
+# What may be an identifier: a match of a base pattern, a run of digit groups or a word, the last two with
+# five digits or more in them and without the punctuation that follows.
+LEAST_DIGITS = 5
+GROUP = r"(?:\([0-9]++\)|[0-9]++(?![\p{L}_@]))"
+CARD_RUN = r"(?<![\p{L}\p{N}])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])"
+RUN = rf"(?<![\p{{L}}\p{{N}}])(?=(?:[\x20().-]*+[0-9]){{{LEAST_DIGITS}}}){GROUP}(?:(?:\x20?-\x20?|\x20{{1,2}}|\.)?{GROUP})*+"
+TOKEN = rf"(?<!{NOT_SPACE})(?:[^\x20\x09-\x0D0-9]*+[0-9]){{{LEAST_DIGITS}}}(?:{NOT_SPACE}*[\p{{L}}\p{{N}}])?"
+CANDIDATE = "|".join((PHONE, EMAIL, IP, CARD_RUN, RUN, TOKEN))
+# A run can end before its fifth digit, where the next group belongs to a word.
+LONG_ENOUGH = rf"^\+|@|^{IP}$|(?:[^0-9]*+[0-9]){{{LEAST_DIGITS}}}"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CONTEXT_CHARS = 64
 BLOCK = 256
@@ -129,7 +136,7 @@ def candidates(text: Column) -> Column:
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(value).alias("value"), F.coalesce(*kinds).alias("kind"), context.alias("context"))
 
     none = F.array().cast("array<struct<start:int,end:int,value:bigint,kind:int,context:string>>")
-    found = F.filter(F.transform(find_all(text, CANDIDATE), described), lambda x: x["context"] != "")
+    found = F.filter(F.transform(F.filter(find_all(text, CANDIDATE), lambda x: x["value"].rlike(LONG_ENOUGH)), described), lambda x: x["context"] != "")
     return F.when(text.rlike("[0-9@]"), found).otherwise(none)
 
 
