@@ -33,6 +33,13 @@ def test_mined_rules_block_token_combinations(spark):
     assert [verdict for *_, verdict in got] == ["block", "allow", "allow", "block"]
 
 
+def test_evidence_does_not_depend_on_the_number_of_labels(spark):
+    labelled = [(f"http://bad.test/p/{i}", True) for i in range(20)] + [(f"http://few.test/p/{i}", True) for i in range(19)]
+    labelled += [(f"http://mixed.test/{'shop' if i < 25 else 'blog'}/{i}", i < 25) for i in range(50)] + [(f"http://good.test/shop/{i}", False) for i in range(20_000)]
+    got = judged(spark, ["http://bad.test/new", "http://few.test/new", "http://mixed.test/shop/7", "http://mixed.test/blog/7", "http://good.test/shop/7"], labelled)
+    assert [verdict for *_, verdict in got] == ["block", "allow", "block", "allow", "allow"]
+
+
 def test_empty_table(spark):
     assert judged(spark, ["http://a.test/"])[0][3] == "allow"
     pages = spark.createDataFrame([], PAGES)

@@ -3,7 +3,8 @@
 A host rule such as ``example.net/en/`` settles the URLs it fits. For the rest,
 frequent-pattern mining finds combinations of URL tokens (host labels, path
 segments, query keys) that go together with unwanted pages. A rule is kept when
-it is frequent and confident enough and adds to every shorter rule within it.
+enough unwanted URLs speak for it, however many URLs have labels, and when it is
+confident enough and adds to every shorter rule within it.
 Rules are indexed by their rarest token, so a URL is compared only with rules
 that share a token with it.
 """
@@ -16,7 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNWANTED = "label:unwanted"
+from wattaudit.llm.storage import checkpointed
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,9 +42,8 @@ HOST_RULES = (HostRule("block", "net"), HostRule("allow", "example.net", "/en/")
 
 @dataclass(frozen=True)
 class Mining:
-    """Thresholds of the mined rules: shares of the labelled URLs and of the URLs a rule fits, and a least number of unwanted URLs as evidence."""
+    """Thresholds of the mined rules: a least number of unwanted URLs as evidence, and their share of the labelled URLs a rule fits."""
 
-    min_support: float = 0.002
     min_urls: int = 20
     min_confidence: float = 0.8
 
@@ -76,14 +77,30 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Token combinations that mark unwanted URLs: (tokens, anchor, confidence).
 
     ``labelled`` holds (url string, unwanted boolean). ``anchor`` is the rule's
-    rarest token. The number of rules is bounded by the support threshold,
-    whatever the number of rows.
+    rarest token. Sets are mined among unwanted URLs, then counted among the
+    others. A token found on unwanted URLs only is a rule by itself and is left
+    out of longer sets, which could not be more certain.
     """
-    label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.where("url is not null and unwanted is not null").select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    support = min(1.0, max(mining.min_support, mining.min_urls / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=mining.min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == UNWANTED).select(F.array_sort("antecedent").alias("tokens"), "confidence")
+    known = labelled.where("url is not null and unwanted is not null")
+    urls = checkpointed(known.select(F.monotonically_increasing_id().alias("row"), "unwanted", url_tokens(F.col("url")).alias("items")))
+    by_url = urls.select("row", "unwanted", F.explode("items").alias("token"))
+    counts = by_url.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.count_if("unwanted").alias("bad"))
+    frequency = checkpointed(counts.where(F.col("bad") >= mining.min_urls))
+    unsure = by_url.join(frequency.where("bad < freq").select("token"), "token")
+    baskets = checkpointed(unsure.groupBy("row", "unwanted").agg(F.collect_list("token").alias("items")))
+    unwanted = baskets.where("unwanted").select("items")
+    # Half a URL less, as the share is turned into a number again and rounded up.
+    support = min(1.0, (mining.min_urls - 0.5) / max(1, unwanted.count()))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(unwanted).freqItemsets.where(F.col("freq") >= mining.min_urls)
+    sets = checkpointed(sets.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("bad")))
+    rarest = F.min_by("token", F.struct("freq", "token")).alias("anchor")
+    anchored = sets.withColumn("token", F.explode("tokens")).join(frequency.select("token", "freq"), "token").groupBy("tokens", "bad").agg(rarest)
+    wanted = baskets.where("not unwanted").select("items", F.explode("items").alias("anchor"))
+    others = wanted.join(anchored, "anchor").where(F.size(F.array_except("tokens", "items")) == 0).groupBy("tokens").agg(F.count(F.lit(1)).alias("good"))
+    confidence = F.col("bad") / (F.col("bad") + F.coalesce("good", F.lit(0)))
+    rules = sets.join(others, "tokens", "left").select("tokens", confidence.alias("confidence"))
+    certain = frequency.where("bad = freq").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"))
+    rules = checkpointed(rules.where(F.col("confidence") >= mining.min_confidence).union(certain))
     # A longer rule stays only if it is more certain than all shorter rules within it, which share one of its tokens.
     by_token = rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
     within = (
@@ -91,9 +108,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .where("size(s.tokens) < size(r.tokens) and size(array_except(s.tokens, r.tokens)) = 0 and s.confidence >= r.confidence")
         .select(F.col("r.tokens").alias("tokens")).distinct()
     )
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     anchors = by_token.join(within, "tokens", "left_anti").join(frequency, "token")
-    return anchors.groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
+    return anchors.groupBy("tokens", "confidence").agg(rarest)
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
