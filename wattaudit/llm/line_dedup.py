@@ -1,13 +1,13 @@
-"""Removing passages that repeat across a corpus, by winnowing over line hashes.
+"""Removing passages that repeat across a corpus, by hashes of line windows.
 
 Every line is hashed. A window is a run of lines that just reaches the least
-number of words a passage must have; one starts and one ends at each line. The
-smallest hash in a window is its fingerprint: wherever the same lines stand,
-the same fingerprint is chosen. Positions with one fingerprint are matched, and
-the hash of all lines in the window confirms the match. Since every line of a
-repeated passage lies in windows within it, neighbouring matches join up and
-extend a match both ways to the passage's ends. The first occurrence, by
-document id and line, stays; later ones are removed.
+number of words a passage must have; one starts and one ends at each line.
+Windows with the same hash over all their lines are repeats of each other; the
+smallest line hash in a window, its fingerprint, is compared as well, so that
+two different windows hardly ever pass for equal. Every line of a repeated
+passage lies in windows within it, so the repeated windows together cover the
+passage from end to end. The first occurrence, by document id and line, stays;
+later ones are removed.
 """
 
 from __future__ import annotations
