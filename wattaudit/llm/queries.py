@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattaudit.llm.chunk_tokens import encode_documents
+from wattaudit.llm.hash_ring import assign_shards
 from wattaudit.llm.licence_scan import scan_licences
 from wattaudit.llm.line_dedup import remove_repeated_passages
 from wattaudit.llm.main_text import extract_main_text
 from wattaudit.llm.personal_data import KINDS, find_personal_data, listed
+from wattaudit.llm.phrase_mining import mine_phrases
 from wattaudit.llm.risk_rules import judge_documents
 from wattaudit.llm.simhash import near_duplicate_groups
 from wattaudit.llm.source_mix import mix_sources
@@ -104,3 +106,20 @@ def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     return near_duplicate_groups(read(spark, tables, "documents"), shingle_words=4, max_bits=4)
+
+
+def mine_document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest collocations of every language, out of phrases that occur thirty times or more."""
+    return mine_phrases(read(spark, tables, "documents"), least=30)
+
+
+def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's shard and its place there; shards differ by one document at most, and equal texts stay together where they can."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = read(spark, tables, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    placed = assign_shards(sized, F.col("text_hash"), F.col("doc_id"), shards=16)
+    return placed.select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
