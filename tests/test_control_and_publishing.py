@@ -23,17 +23,18 @@ def test_defect_ledger_identities(spark, sf001):
     ledger = jobs.defect_ledger(spark, sf001).collect()
     assert len(ledger) == 50 and len({r.consumption_id for r in ledger}) == 50
     assert sorted(r.exception_id for r in ledger) == [f"INJ{i:03d}" for i in range(1, 51)]
-    lines = jobs.expected_lines(spark, sf001).where(F.col("component_name") == "Peak")
-    peak = {r.consumption_id: r.expected_charge_unrounded for r in lines.collect()}
+    charges = {(r.consumption_id, r.component_name): r.expected_charge_unrounded for r in jobs.expected_lines(spark, sf001).collect()}
+    repeated = set()
     for r in ledger:
         if r.injected_exception_type == "CALCULATION_ERROR":
             assert r.injected_financial_impact == Decimal("5.25000")
         elif r.injected_exception_type == "DUPLICATE_CONSUMPTION":
-            # A bill with no Peak usage duplicates a zero charge: the impact
-            # check of the control test reports such bills.
-            assert r.system_billed_amount_unrounded - r.expected_delivery_charge_unrounded == peak[r.consumption_id]
-        else:
-            assert abs(r.injected_financial_impact) > Decimal("0.01")
+            component = "Peak" if abs(charges[r.consumption_id, "Peak"]) > Decimal("0.01") else "Fixed Daily Charge"
+            repeated.add(component)
+            assert r.system_billed_amount_unrounded - r.expected_delivery_charge_unrounded == charges[r.consumption_id, component]
+        assert abs(r.injected_financial_impact) > Decimal("0.01")
+    # One of these bills has no Peak usage.
+    assert repeated == {"Peak", "Fixed Daily Charge"}
 
 
 def test_control_test_publishes_lines_ledger_and_report(spark, sf001, scratch):
@@ -41,7 +42,15 @@ def test_control_test_publishes_lines_ledger_and_report(spark, sf001, scratch):
     for key in ("billed_lines", "defect_ledger", "detection", "checks"):
         assert os.path.isdir(result.outputs[key]), key
     ids = {c["test_id"]: c for c in result.checks}
-    assert ids["R06"]["failure_count"] == 0 and ids["R07"]["failure_count"] == 0 and ids["R08"]["failure_count"] == 0
+    assert {"S01", "S02", "R10"} <= set(ids) and not result.failed
+    # Each new check fails once what it reads is wrong.
+    ledger, built = (spark.read.parquet(result.outputs[key]) for key in ("defect_ledger", "billed_lines"))
+    bills, targets = built.select("consumption_id").distinct(), ledger.withColumnRenamed("injected_exception_type", "defect_type")
+    fewer = built.where(F.col("consumption_id") != ledger.first().consumption_id)
+    population = [c for check in publish.built_population_checks(bills, fewer, targets) for c in check.collect()]
+    assert all(c.failure_count > 0 for c in population) and len(population) == 2
+    shifted = ledger.select("consumption_id", (F.col("injected_financial_impact") + Decimal("0.00001")).alias("billing_variance_unrounded"))
+    assert publish.detected_impact_check(ledger, shifted).first().failure_count == 50
 
 
 def test_targets_are_repeatable_and_disjoint(spark, sf001):

@@ -7,9 +7,11 @@ import os
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
+from pyspark.sql import types as T
 
 from wattaudit.operators import usage
 from wattaudit.plans import incremental, jobs
+from wattaudit.plans.keyed_state import KeyedState
 from wattaudit.sources.tables import read_table
 from wattaudit.streaming import feeds
 
@@ -42,20 +44,54 @@ def test_later_runs_merge_rows_that_arrived_since(spark, sf001, scratch):
     assert _sorted(incremental.usage_upsert_run(spark, feed, state, cutoffs=(dt.datetime(2026, 2, 2),))) == want
 
 
-def test_a_batch_writes_only_its_own_rows_and_can_be_repeated(spark, scratch):
-    schema = "consumption_id string, billing_month string, n int"
-    table, keyed = os.path.join(scratch, "keyed"), spark.createDataFrame([], schema).schema
-
-    def merge(batch_id, rows, touched):
-        keys = spark.createDataFrame([(k,) for k in touched], "consumption_id string")
-        incremental.replace_keys(spark, table, keyed, spark.createDataFrame(rows, schema), keys, "consumption_id", batch_id)
-
-    merge("first", [("a", "m1", 1), ("b", "m1", 1)], "ab")
-    before = set(os.listdir(os.path.join(table, "batch=first")))
-    for _ in range(2):  # the second time as after a stop before the commit
-        merge("second", [("a", "m2", 2), ("c", "m1", 1)], "abc")
-        assert _sorted(incremental.read_keyed(spark, table, keyed)) == [("a", "m2", 2), ("c", "m1", 1)]
-    assert set(os.listdir(os.path.join(table, "batch=first"))) == before
+KEYED = T.StructType().add("consumption_id", "string").add("billing_month", "string").add("n", "integer")
+
+
+def _merge(state: KeyedState, batch_id: str, rows: list[tuple], touched: str, commit: bool = True) -> None:
+    keys = state.spark.createDataFrame([(k,) for k in touched], "consumption_id string")
+    state.write("keyed", state.spark.createDataFrame(rows, KEYED), "consumption_id", batch_id, keys)
+    if commit:
+        state.commit(batch_id)
+
+
+def test_a_batch_counts_once_it_is_whole_and_writes_only_its_own_rows(spark, scratch):
+    state = KeyedState(spark, os.path.join(scratch, "state"))
+    first = [("a", "m1", 1), ("b", "m1", 1)]
+    _merge(state, "first", first, "ab")
+    before = sorted(os.listdir(os.path.join(scratch, "state", "keyed", "batch=first")))
+    _merge(state, "second", [("a", "m2", 9)], "ab", commit=False)  # stopped on the way
+    assert _sorted(state.current("keyed", KEYED)) == first
+    _merge(state, "second", [("a", "m2", 2), ("c", "m1", 1)], "abc")
+    assert _sorted(state.current("keyed", KEYED)) == [("a", "m2", 2), ("c", "m1", 1)]
+    assert _sorted(state.current("keyed", KEYED, upto=1)) == first
+    assert sorted(os.listdir(os.path.join(scratch, "state", "keyed", "batch=first"))) == before
+
+
+def test_a_batch_reads_only_the_parts_of_its_keys(spark, scratch):
+    state = KeyedState(spark, os.path.join(scratch, "state"))
+    _merge(state, "first", [(str(i), "m", i) for i in range(100)], [str(i) for i in range(100)])
+    one = spark.createDataFrame([("42",)], "consumption_id string")
+    found = state.current("keyed", KEYED, touched=one)
+    assert _sorted(found) == [("42", "m", 42)]
+    read = {path.split("part=")[1].split("/")[0] for path in found.inputFiles()}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(read) > 1 and "PartitionFilters" in plan and "part#" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_compaction_keeps_the_rows_also_when_it_stops_midway(spark, scratch, monkeypatch):
+    state = KeyedState(spark, os.path.join(scratch, "state"))
+    _merge(state, "first", [("a", "m1", 1), ("b", "m1", 1)], "ab")
+    _merge(state, "second", [("a", "m2", 2)], "ab")
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedState, "commit", lambda *args, **kwargs: None)
+        state.compact({}, {"keyed": KEYED})
+    assert _sorted(state.current("keyed", KEYED)) == [("a", "m2", 2)]
+    state.compact({}, {"keyed": KEYED})
+    assert _sorted(state.current("keyed", KEYED)) == [("a", "m2", 2)]
+    assert [r.base for r in state.log()] == [False, False, True]
+    _merge(state, "third", [("b", "m3", 3)], "b")
+    assert _sorted(state.current("keyed", KEYED)) == [("a", "m2", 2), ("b", "m3", 3)]
+    assert state.holds("first")
 
 
 def test_lateness_does_not_depend_on_the_session_zone(spark, sf01):
@@ -111,6 +147,33 @@ def test_stream_restart_gives_the_batch_result(spark, sf001, scratch):
     assert got == want
 
 
+def _half_then_all(spark, sf001, scratch, run) -> int:
+    """Drain half the readings, then all of them under a new checkpoint; the number of rows in the end."""
+    half = os.path.join(scratch, "half")
+    os.makedirs(half)
+    source = os.path.join(sf001, "monthly_consumption.parquet")
+    first, second = _split_feed(source, half, "received_at", [dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)])
+    state = os.path.join(scratch, "state")
+    early = run(first + "*", state).count()
+    os.rename(os.path.join(state, "_checkpoint"), os.path.join(state, "_set_aside"))
+    late = run(second + "*", state).count()
+    assert early <= late
+    return late
+
+
+def test_a_new_checkpoint_skips_no_rows(spark, sf001, scratch):
+    bills = _half_then_all(spark, sf001, scratch, lambda path, state: feeds.stream_usage_upsert(spark, path, state))
+    assert bills == read_table(spark, sf001, "monthly_consumption").select("consumption_id").distinct().count()
+
+
+def test_a_new_checkpoint_skips_no_rows_of_the_reconciliation(spark, sf001, scratch):
+    icps, prices = read_table(spark, sf001, "icp_master"), read_table(spark, sf001, "price_schedule")
+    lines = os.path.join(sf001, "system_billing_detail.parquet*")
+    _half_then_all(spark, sf001, scratch, lambda path, state: feeds.stream_reconcile(spark, path, lines, icps, prices, state))
+    got = _sorted(incremental.reconciliation_table(spark, os.path.join(scratch, "state", "reconcile")))
+    assert got == _sorted(jobs.reconcile_billing(spark, sf001))
+
+
 def test_streamed_billed_totals_ignore_redelivered_lines(spark, sf001, scratch):
     import shutil
 

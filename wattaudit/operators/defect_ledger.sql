@@ -46,7 +46,10 @@
                 SELECT 2 * l.delivery_price FROM lines l
                 WHERE l.consumption_id = a.consumption_id AND l.component_name = 'Fixed Daily Charge')
              WHEN 'DUPLICATE_CONSUMPTION' THEN b.expected_delivery_charge_unrounded + (
-                SELECT l.charge FROM lines l WHERE l.consumption_id = a.consumption_id AND l.component_name = 'Peak')
+                SELECT CASE WHEN abs(max(l.charge) FILTER (l.component_name = 'Peak')) <= 0.01
+                            THEN max(l.charge) FILTER (l.component_name = 'Fixed Daily Charge')
+                            ELSE max(l.charge) FILTER (l.component_name = 'Peak') END
+                FROM lines l WHERE l.consumption_id = a.consumption_id)
              ELSE b.expected_delivery_charge_unrounded + 5.25
            END AS billed,
            b.icp_id, b.retailer_id, b.billing_month, b.billing_period_start, b.expected_delivery_charge_unrounded

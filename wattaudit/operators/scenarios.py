@@ -15,6 +15,8 @@ that bounded candidate set is resolved in draw order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,19 +58,30 @@ def _hash(defect_type: str) -> Column:
     return F.md5(F.concat(F.lit(defect_type + ":"), F.col("consumption_id")))
 
 
+def repeated_component(rules: AuditRules = DEFAULT_RULES) -> Column:
+    """The line of a bill that a duplicate repeats: Peak, or the fixed charge where repeating Peak would change nothing material."""
+    peak = exact(F.col("peak_kwh") * F.col("tariff")["Peak"].getField("delivery_price"))
+    return F.when(F.abs(peak) <= dec(rules.variance_tolerance), F.lit(FIXED_CHARGE)).otherwise(F.lit("Peak"))
+
+
 def defect_targets(bills: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     """Per defect type, in draw order, the k unused eligible bills with the smallest hash."""
+    return draw_targets(bills, rules).drop("repeated")
+
+
+def draw_targets(bills: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`defect_targets`, with the component of each bill that a duplicate would repeat."""
     k = rules.defects_per_type
     by_hash = Window.partitionBy("defect_type").orderBy("h", "consumption_id")
     draws = []
     for position, defect in enumerate(DEFECT_DRAW_ORDER):
         entry = F.struct(F.lit(defect).alias("defect_type"), _hash(defect).alias("h"), F.lit((position + 1) * k).alias("wanted"))
         draws.append(F.when(F.col("price_year") == rules.new_version, entry) if defect == OLD_PRICE_APPLIED else entry)
-    hashed = eligible_bills(bills).select("consumption_id", F.inline(F.array_compact(F.array(*draws))))
+    hashed = eligible_bills(bills).select("consumption_id", repeated_component(rules).alias("repeated"), F.inline(F.array_compact(F.array(*draws))))
     ranked = hashed.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= len(DEFECT_DRAW_ORDER) * k)
     ensure_checkpoint_dir(bills.sparkSession)
     # A few rows per type are left; in one partition, the draws below need no shuffles.
-    candidates = ranked.where("place <= wanted").select("consumption_id", "defect_type", "h").coalesce(1).checkpoint(eager=True)
+    candidates = ranked.where("place <= wanted").select("consumption_id", "repeated", "defect_type", "h").coalesce(1).checkpoint(eager=True)
     picked = None
     for defect in DEFECT_DRAW_ORDER:
         pool = candidates.where(F.col("defect_type") == defect)
@@ -76,7 +89,7 @@ def defect_targets(bills: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataF
             pool = pool.join(picked.select("consumption_id"), "consumption_id", "left_anti")
         draw = pool.withColumn("draw_rank", F.row_number().over(by_hash)).where(F.col("draw_rank") <= k)
         picked = draw if picked is None else picked.unionByName(draw)
-    return picked.select("consumption_id", "defect_type", F.col("draw_rank").cast("int").alias("draw_rank"))
+    return picked.select("consumption_id", "defect_type", F.col("draw_rank").cast("int").alias("draw_rank"), "repeated")
 
 
 BILLED_LINE_COLUMNS: tuple[str, ...] = (
@@ -134,7 +147,7 @@ def inject_defects(billed: DataFrame, targets: DataFrame, tariff: DataFrame, rul
     :func:`wattaudit.operators.tariffs.tariff_lookup`. Re-priced lines take the
     price of the same component under another version or category.
     """
-    t = bounded_broadcast(targets.select("consumption_id", "defect_type"), TARGET_ROW_BOUND)
+    t = bounded_broadcast(targets.select("consumption_id", "defect_type", "repeated"), TARGET_ROW_BOUND)
     lines = billed.join(t, "consumption_id", "left")
     defect = F.col("defect_type")
     is_fixed = F.col("component_name") == FIXED_CHARGE
@@ -166,8 +179,8 @@ def inject_defects(billed: DataFrame, targets: DataFrame, tariff: DataFrame, rul
             "system_charge_unrounded": charge.cast(EXACT),
         }
     )
-    # A duplicated component: the Peak line once more, under a new line id.
-    copies = F.when((defect == DUPLICATE_CONSUMPTION) & (F.col("component_name") == "Peak"), F.array(F.lit(0), F.lit(1))).otherwise(
+    # A duplicated component: its line once more, under a new line id.
+    copies = F.when((defect == DUPLICATE_CONSUMPTION) & (F.col("component_name") == F.col("repeated")), F.array(F.lit(0), F.lit(1))).otherwise(
         F.array(F.lit(0))
     )
     out = out.withColumn("_copy", F.explode(copies)).withColumn(
@@ -235,16 +248,23 @@ def score_detection(recon: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def control_test_frames(bills: DataFrame, lines: DataFrame, tariff: DataFrame, rules: AuditRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def control_test_frames(
+    bills: DataFrame,
+    lines: DataFrame,
+    tariff: DataFrame,
+    rules: AuditRules = DEFAULT_RULES,
+    keep_lines: Callable[[DataFrame], DataFrame] = lambda built: built,
+) -> dict[str, DataFrame]:
     """Targets, defective billed lines, ledger, reconciliation and score of one control test.
 
     ``bills`` are expected bills (with band columns), ``lines`` rated lines,
-    ``tariff`` the pivoted tariff lookup.
+    ``tariff`` the pivoted tariff lookup. ``keep_lines`` may store the built
+    lines and return the stored ones, which everything else then reads.
     """
-    targets = defect_targets(bills, rules)
+    targets = draw_targets(bills, rules)
     eligible = eligible_bills(bills)
     built = as_billed_lines(lines.join(eligible.select("consumption_id"), "consumption_id", "left_semi"))
-    defective = inject_defects(built, targets, tariff, rules)
+    defective = keep_lines(inject_defects(built, targets, tariff, rules))
     expected = eligible.select(
         "consumption_id", "icp_id", "retailer_id", "price_category_code", "billing_month", "billing_period_start",
         "price_year", "expected_delivery_charge_unrounded", "expected_delivery_charge", "total_kwh",
@@ -252,6 +272,7 @@ def control_test_frames(bills: DataFrame, lines: DataFrame, tariff: DataFrame, r
     recon = reconcile_frames(expected, billed_bills(defective, rules), rules)
     return {
         "targets": targets,
+        "bills": eligible,
         "billed_lines": defective,
         "ledger": defect_ledger(bills, defective, targets),
         "reconciliation": recon,

@@ -445,9 +445,14 @@ def defect_ledger(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAUL
     return _control_frames(spark, base_dir, rules)["ledger"]
 
 
-def control_test(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """Detection score per defect type after injecting known defects."""
-    return _control_frames(spark, base_dir, rules)["score"]
+def control_test(spark: SparkSession, base_dir: str, out_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Detection score per defect type after injecting known defects; built lines, ledger and checks are written beside it."""
+    from wattaudit.plans.publish import publish_control_test
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.sources.tables import load_tables
+
+    result = publish_control_test(load_tables(spark, base_dir), out_dir or fresh_folder(spark, "control-test"), rules)
+    return spark.read.parquet(result.outputs["detection"])
 
 
 # Interchange, incremental maintenance and publishing runs.

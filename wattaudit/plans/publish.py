@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattaudit.config import DEFAULT_RULES, AuditRules
+from wattaudit.config import COMPONENTS, DEFAULT_RULES, DUPLICATE_CONSUMPTION, AuditRules
+from wattaudit.functions.expressions import dp5
 from wattaudit.operators import billed, corrections, coverage, master, quality, rating, reconcile, reporting, revenue, tariffs, usage
 from wattaudit.operators.quality import report, row_rule_checks
 from wattaudit.plans.workspace import join_path, overwrite_partitions, write_report, write_table
@@ -312,6 +313,23 @@ def publish_sql_parity(spark: SparkSession, tables: BillingTables, out_dir: str,
     return StageResult("sql_parity", rows, passed, {"checks": evidence})
 
 
+def built_population_checks(bills: DataFrame, built: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """S01, S02: every clean bill was built once, with a line for each component and one more for each duplicate."""
+    expected = bills.count()
+    repeats = targets.where(F.col("defect_type") == DUPLICATE_CONSUMPTION).count()
+    return [
+        quality.check_row_count(built.select("consumption_id").distinct(), "S01", "Number of built bills", expected),
+        quality.check_row_count(built, "S02", "Number of built lines", expected * len(COMPONENTS) + repeats),
+    ]
+
+
+def detected_impact_check(ledger: DataFrame, recon: DataFrame) -> DataFrame:
+    """R10: the variance found on each bill with a defect is the impact that was injected, at five places."""
+    found = ledger.join(recon.select("consumption_id", dp5(F.col("billing_variance_unrounded")).alias("detected")), "consumption_id", "left")
+    same = F.col("detected") == F.col("injected_financial_impact")
+    return row_rule_checks(found, [quality.RowRule("R10", "Detected variance equals the injected impact", same)])
+
+
 def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
     """Inject known defects, write the built lines, ledger and detection score with their checks.
 
@@ -322,24 +340,31 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
     from wattaudit.operators.scenarios import control_test_frames
 
     priced = rating.priced_readings(tables.monthly_consumption, tables.icp_master, tables.price_schedule, rules)
+    lines_path = join_path(out_dir, "control_billed_lines")
+
+    def stored(built: DataFrame) -> DataFrame:
+        write_table(built, lines_path, "billing_month")
+        return built.sparkSession.read.schema(built.schema).parquet(lines_path)
+
     frames = control_test_frames(
-        rating.expected_bills_from_priced(priced), rating.lines_from_priced(priced), tariffs.tariff_lookup(tables.price_schedule), rules
+        rating.expected_bills_from_priced(priced), rating.lines_from_priced(priced), tariffs.tariff_lookup(tables.price_schedule), rules, stored
     )
     ledger = frames["ledger"].persist(StorageLevel.MEMORY_AND_DISK)
     score = frames["score"].persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {
-            "billed_lines": join_path(out_dir, "control_billed_lines"),
+            "billed_lines": lines_path,
             "defect_ledger": join_path(out_dir, "injected_exceptions"),
             "detection": join_path(out_dir, "detection_score"),
             "checks": join_path(out_dir, "checks", "control_test"),
         }
-        write_table(frames["billed_lines"], outputs["billed_lines"], "billing_month")
         write_table(ledger, outputs["defect_ledger"])
         write_table(score, outputs["detection"])
         built = frames["billed_lines"]
         targets = frames["targets"]
         checks = report(
+            *built_population_checks(frames["bills"], built, targets),
+            detected_impact_check(ledger, frames["reconciliation"]),
             quality.check_unique(targets, ["consumption_id"], "S04", "Each bill receives at most one defect"),
             quality.check_group_size(targets, ["defect_type"], rules.defects_per_type, "S03", "Defects per type as requested"),
             quality.check_unique(built, ["system_line_id"], "S07", "Billed line ids are unique"),
