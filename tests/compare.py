@@ -27,7 +27,8 @@ def norm(value):
     if isinstance(value, Decimal):
         return value.normalize() if value == value else None
     if isinstance(value, float):
-        return None if value != value else Decimal(repr(value)).normalize()
+        # Engines may add and divide in another order.
+        return None if value != value else Decimal(f"{value:.10g}").normalize()
     if isinstance(value, bool):
         return value
     if isinstance(value, int):

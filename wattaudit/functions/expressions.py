@@ -45,6 +45,11 @@ def differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a row that also tells which of its values are null."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def sum_present(cols: list[Column]) -> Column:
     """Row-wise sum that skips nulls and is null when every term is null."""
     total = F.lit(0).cast(EXACT)

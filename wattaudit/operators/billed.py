@@ -162,7 +162,9 @@ def line_flags_sql(rules: AuditRules = DEFAULT_RULES) -> dict[str, str]:
     }
 
 
-def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+def billed_bills(
+    detail: DataFrame, rules: AuditRules = DEFAULT_RULES, line_rules: dict[str, str] | None = None, with_quantities: bool = False
+) -> DataFrame:
     """One row per billed ``consumption_id``: totals, identity from the first line, five flags, label.
 
     Three grouped aggregates: per line (which collapses redelivered copies
@@ -171,13 +173,21 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
     component) — where a repeated component shows — and per bill. Distinct
     lines are brought together by bill once, which serves the last two and the
     reconciliation's join.
+
+    ``line_rules`` adds flags that hold when their SQL predicate holds for a
+    line. ``with_quantities`` adds the map ``billed_quantities`` from each
+    billed component to its lowest and highest quantity. Both ride along in the
+    same aggregates.
     """
-    flags = line_flags_sql(rules)
+    added = line_rules or {}
+    flags = line_flags_sql(rules) | added
+    quantity = [F.expr("min(system_quantity)").alias("low"), F.expr("max(system_quantity)").alias("high")] if with_quantities else []
     per_line = detail.groupBy(
         "consumption_id", "component_name", "system_line_id", "icp_id", "retailer_id", "billing_month", "billing_period_start"
     ).agg(
         F.expr("max(system_charge_unrounded)").alias("charge"),
         *[F.expr(f"max(CAST(({rule}) AS INT))").alias(name) for name, rule in flags.items()],
+        *quantity,
     ).repartition("consumption_id")
     per_component = per_line.groupBy("consumption_id", "component_name").agg(
         F.expr("count(1)").alias("lines"),
@@ -188,6 +198,7 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
             "'billing_month', billing_month, 'billing_period_start', billing_period_start), system_line_id)"
         ).alias("first_line"),
         *[F.expr(f"max({name})").alias(name) for name in flags],
+        *([F.expr("min(low)").alias("low"), F.expr("max(high)").alias("high")] if with_quantities else []),
     )
     per_bill = per_component.groupBy("consumption_id").agg(
         F.expr("sum(charge)").alias("charge"),
@@ -199,6 +210,9 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
         F.expr("max(wrong_category) = 1").alias("wrong_category_flag"),
         F.expr("max(incorrect_days) = 1").alias("incorrect_days_flag"),
         F.expr("max(calculation_error) = 1").alias("calculation_error_flag"),
+        *[F.expr(f"max({name}) = 1").alias(name) for name in added],
+        # One entry for each component name of the bill.
+        *([F.expr("map_from_entries(collect_list(struct(component_name, struct(low, high))))").alias("billed_quantities")] if with_quantities else []),
     )
     label = (
         f"CASE WHEN calculation_error_flag THEN '{CALCULATION_ERROR}' "
@@ -224,6 +238,8 @@ def billed_bills(detail: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFr
         "incorrect_days_flag",
         "calculation_error_flag",
         f"{label} AS detected_issue_type",
+        *added,
+        *(["billed_quantities"] if with_quantities else []),
     )
 
 

@@ -65,8 +65,9 @@ def reconcile_frames(
 ) -> DataFrame:
     """Full outer match of expected bills and billed bills, with presence, judgement and cause.
 
-    ``expected`` carries rate_usage's columns plus ``total_kwh``; those of
-    ``carried`` that it has are kept. ``billed`` is :func:`wattaudit.operators.billed.billed_bills`.
+    ``expected`` carries rate_usage's columns plus ``total_kwh``. ``billed`` is
+    :func:`wattaudit.operators.billed.billed_bills`. Further columns of either
+    side that ``carried`` names are kept.
     """
     e = expected.withColumn("_exp", F.lit(True))
     b = billed.withColumn("_bil", F.lit(True))
@@ -75,7 +76,7 @@ def reconcile_frames(
     def side(name: str) -> str:
         return f"CASE WHEN _exp IS NOT NULL THEN {name} ELSE b_{name} END AS {name}"
 
-    extra = [name for name in carried if name in expected.columns]
+    extra = [name for name in carried if name in expected.columns or name in billed.columns]
     out = joined.selectExpr(
         "consumption_id",
         "CASE WHEN _exp IS NOT NULL AND _bil IS NOT NULL THEN 'both' "

@@ -44,14 +44,13 @@ KPI_MEASURES: tuple[str, ...] = (
 )
 
 
-def performance_kpis(recon: DataFrame, dims: list[str], rules: AuditRules = DEFAULT_RULES) -> DataFrame:
-    """The twelve performance measures per combination of ``dims`` (none: one row overall).
+def kpi_sums(recon: DataFrame, dims: list[str], rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The exact sums and counts behind the performance measures, per combination of ``dims``.
 
-    Sums are exact and rounded only after aggregation; a null dimension value
-    is a group of its own.
+    ``kwh_bills``, ``exp_bills`` and ``sys_bills`` count the bills that have each amount.
     """
     m = sql_material("billing_variance_unrounded", rules.variance_tolerance)
-    agg = recon.groupBy(*dims).agg(
+    return recon.groupBy(*dims).agg(
         F.expr("count(1)").alias("bill_count"),
         F.expr("sum(total_kwh)").alias("kwh"),
         F.expr("sum(expected_delivery_charge_unrounded)").alias("exp"),
@@ -62,8 +61,15 @@ def performance_kpis(recon: DataFrame, dims: list[str], rules: AuditRules = DEFA
         F.expr(f"sum(greatest(-({m}), 0))").alias("under"),
         F.expr("count_if(validation_status = 'REVIEW')").alias("exception_count"),
         F.expr("count_if(validation_status = 'PASS')").alias("passed_bill_count"),
+        F.expr("count(total_kwh)").alias("kwh_bills"),
+        F.expr("count(expected_delivery_charge_unrounded)").alias("exp_bills"),
+        F.expr("count(system_billed_amount_unrounded)").alias("sys_bills"),
     )
-    return agg.selectExpr(
+
+
+def kpi_measures(sums: DataFrame, dims: list[str]) -> DataFrame:
+    """The twelve performance measures from the sums of :func:`kpi_sums`, rounded once."""
+    return sums.selectExpr(
         *[f"`{d}`" for d in dims],
         "CAST(bill_count AS BIGINT) AS bill_count",
         f"{sql_half_up('kwh', 3)} AS total_consumption_kwh",
@@ -80,6 +86,15 @@ def performance_kpis(recon: DataFrame, dims: list[str], rules: AuditRules = DEFA
     )
 
 
+def performance_kpis(recon: DataFrame, dims: list[str], rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The twelve performance measures per combination of ``dims`` (none: one row overall).
+
+    Sums are exact and rounded only after aggregation; a null dimension value
+    is a group of its own.
+    """
+    return kpi_measures(kpi_sums(recon, dims, rules), dims)
+
+
 def monthly_kpis(recon: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
     return performance_kpis(recon, ["billing_month", "price_year"], rules)
 

@@ -7,11 +7,29 @@ DataFrame; jobs that publish write through :mod:`wattaudit.plans.publish`.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
-from wattaudit.operators import billed, corrections, master, rating, reconcile, reporting, revenue, tariffs, usage
+from wattaudit.operators import (
+    billed,
+    corrections,
+    dated_spans,
+    explanations,
+    master,
+    rating,
+    reconcile,
+    reporting,
+    revenue,
+    table_diff,
+    tariffs,
+    usage,
+    usage_levels,
+)
+from wattaudit.operators.detectors import DEFAULT_DETECTORS, Detector, reconcile_with_detectors
 from wattaudit.sources.tables import read_table
 
 
@@ -286,6 +304,79 @@ def rebill_exceptions(spark: SparkSession, base_dir: str, out_dir: str | None =
     return publish_corrections(_recon(spark, base_dir, rules), detail, prices, out_dir or fresh_folder(spark, "corrections"), rules)
 
 
+def added_detectors(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, detectors: tuple[Detector, ...] = DEFAULT_DETECTORS, rules: AuditRules = DEFAULT_RULES
+) -> DataFrame:
+    """The exception log diagnosed with added detectors beside the five built-in ones, written with counts per cause."""
+    from wattaudit.plans.publish import publish_exception_log
+    from wattaudit.plans.workspace import fresh_folder
+
+    recon, remedies = reconcile_with_detectors(*_reconcile_inputs(spark, base_dir), detectors, rules)
+    return publish_exception_log(recon, out_dir or fresh_folder(spark, "added-detectors"), remedies)
+
+
+def variance_explanation(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The fewest corrections that explain each bill under review without a root cause."""
+    return explanations.variance_explanation(*_reconcile_inputs(spark, base_dir), rules)
+
+
+# Dates, levels and publications.
+
+
+def effective_date_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which a component has no price or several, or a retailer no billing terms or several."""
+    return dated_spans.effective_date_gaps(*_t(spark, base_dir, "price_schedule", "retailer_master", "retailer_billing_terms", "monthly_consumption"))
+
+
+def connection_day_audit(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2025, 6, 1), last: dt.date = dt.date(2026, 5, 31)) -> DataFrame:
+    """Days on which a connection was left unread or unbilled, or was read or billed twice."""
+    return dated_spans.connection_day_audit(*_t(spark, base_dir, "icp_master", "monthly_consumption", "system_billing_detail"), first, last)
+
+
+def usage_anomalies(spark: SparkSession, base_dir: str, factor: int = 5, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Readings far from the connection's normal daily usage, and the revenue that rests on them."""
+    return usage_levels.usage_anomalies(_expected_bills(spark, base_dir, rules), factor)
+
+
+def month_end_accrual(spark: SparkSession, base_dir: str, out_dir: str | None = None, closing_day: int = 8, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Revenue known and estimated when each month's books close; the estimated bills are written."""
+    from wattaudit.plans.workspace import fresh_folder, join_path, write_table
+
+    inputs = _rating_inputs(spark, base_dir)
+    live, bills, estimated = usage_levels.month_end_estimates(*inputs, rules, closing_day)
+    path = join_path(out_dir or fresh_folder(spark, "accrual"), "estimated_bills")
+    write_table(estimated, path)
+    return usage_levels.month_end_accrual(live, bills, spark.read.parquet(path), rating.rate_usage(*inputs, rules), rules)
+
+
+def bill_publication_diff(
+    spark: SparkSession, base_dir: str, earlier: str = "2026-04-01 00:00:00+00:00", later: str = "2026-06-01 00:00:00+00:00", rules: AuditRules = DEFAULT_RULES
+) -> DataFrame:
+    """Bills that differ between the publications of two times, each from the readings received before it."""
+    consumption, icps, prices = _rating_inputs(spark, base_dir)
+    published = [rating.rate_usage(consumption.where(F.col("received_at") < F.to_timestamp(F.lit(time))), icps, prices, rules) for time in (earlier, later)]
+    return table_diff.bill_publication_diff(*published)
+
+
+def connections_by_span(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Different connections per retailer and span of months, from written monthly summaries."""
+    from wattaudit.operators.distinct_spans import connections_by_span as by_span
+    from wattaudit.operators.distinct_spans import monthly_connections
+    from wattaudit.plans.workspace import fresh_folder, join_path, write_table
+
+    path = join_path(out_dir or fresh_folder(spark, "connections"), "monthly_connections")
+    write_table(monthly_connections(*_t(spark, base_dir, "monthly_consumption", "icp_master")), path)
+    return by_span(spark.read.parquet(path))
+
+
+def master_dependencies(spark: SparkSession, base_dir: str, max_share: float = 0.01) -> DataFrame:
+    """Which columns of the connection master determine which others, and how often the rules are broken."""
+    from wattaudit.operators.dependencies import dependencies
+
+    (icps,) = _t(spark, base_dir, "icp_master")
+    return dependencies(icps, max_share)
+
+
 # Usage feed and master profiling.
 
 
@@ -495,6 +586,34 @@ def reconcile_upsert(spark: SparkSession, base_dir: str, state_dir: str | None =
     return reconcile_upsert_run(spark, consumption, detail, icps, prices, state_dir or fresh_folder(spark, "reconcile-upsert"), rules=rules)
 
 
+def kpi_upsert(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """The monthly, retailer and category KPI tables as they stand after each batch, kept by what the batch changed."""
+    from wattaudit.plans import kept_reports
+    from wattaudit.plans.incremental import reconcile_batches
+    from wattaudit.plans.workspace import fresh_folder
+
+    consumption, icps, prices, detail = _reconcile_inputs(spark, base_dir)
+    folder = state_dir or fresh_folder(spark, "kpi-upsert")
+    after = []
+    for number, (readings, lines) in enumerate(reconcile_batches(consumption, detail), 1):
+        version = kept_reports.merge_kpi_batch(spark, folder, number, readings, lines, icps, prices, rules)
+        after.append(kept_reports.kpi_tables(spark, folder, version).select(F.lit(number).alias("batch"), "*"))
+    return reduce(DataFrame.unionByName, after)
+
+
+def issue_register(spark: SparkSession, base_dir: str, state_dir: str | None = None, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Review issues with lasting numbers, opened, closed and reopened batch by batch."""
+    from wattaudit.plans import kept_reports
+    from wattaudit.plans.incremental import reconcile_batches
+    from wattaudit.plans.workspace import fresh_folder
+
+    consumption, icps, prices, detail = _reconcile_inputs(spark, base_dir)
+    folder = state_dir or fresh_folder(spark, "issue-register")
+    for number, (readings, lines) in enumerate(reconcile_batches(consumption, detail), 1):
+        kept_reports.merge_issue_batch(spark, folder, number, readings, lines, icps, prices, rules)
+    return kept_reports.issue_register(spark, folder)
+
+
 def rerun_billing_month(
     spark: SparkSession,
     base_dir: str,
@@ -633,6 +752,15 @@ def stream_month_usage_totals(spark: SparkSession, base_dir: str, state_dir: str
     )
 
 
+def stream_delivery_sessions(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Deliveries of the streamed usage feed per retailer: when each came, its size and what it corrected."""
+    from wattaudit.plans.workspace import fresh_folder
+    from wattaudit.streaming import deliveries
+
+    (icps,) = _t(spark, base_dir, "icp_master")
+    return deliveries.stream_delivery_sessions(spark, _feed_glob(base_dir, "monthly_consumption"), icps, state_dir or fresh_folder(spark, "stream-deliveries"))
+
+
 # Check reports as queries.
 
 

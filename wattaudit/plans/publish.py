@@ -275,6 +275,15 @@ def publish_corrections(
     return bills
 
 
+def publish_exception_log(recon: DataFrame, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """Write the exception log and the number of bills under review per root cause; returns the written log."""
+    path = join_path(out_dir, "billing_exception_log")
+    write_table(reconcile.exception_log_from(recon, rules), path)
+    log = recon.sparkSession.read.parquet(path)
+    write_table(reporting.issue_type_summary(log), join_path(out_dir, "issue_type_summary"))
+    return log
+
+
 def publish_quarantine(current: DataFrame, icp_master: DataFrame, price_schedule: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted readings, quarantined readings with their reasons, and counts per reason; returns all judged readings."""
     judged_path = join_path(out_dir, "judged_usage")
