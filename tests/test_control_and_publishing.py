@@ -125,3 +125,13 @@ def test_full_audit_runs_every_stage_when_inputs_do_not_block(spark, sf001, scra
     assert stages == ["tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity"]
     inputs = [r for r in report if r.stage == "inputs"]
     assert any(r.test_status == "FAIL" for r in inputs) and all(r.stage_published for r in inputs)
+
+
+def test_a_rerun_month_without_bills_is_emptied(spark, scratch):
+    from wattaudit.plans.workspace import replace_month, write_table
+
+    path = os.path.join(scratch, "bills")
+    rows = spark.createDataFrame([("a", "2026-01"), ("b", "2026-02")], "consumption_id string, billing_month string")
+    write_table(rows, path, "billing_month")
+    replace_month(rows.where("false"), path, "2026-02")
+    assert [r.consumption_id for r in spark.read.schema(rows.schema).parquet(path).collect()] == ["a"]

@@ -104,3 +104,46 @@ def test_named_row_rules_pass_and_fail(spark):
     ]
     counts = _counts(quality.report(quality.row_rule_checks(df, rules)))
     assert counts == {"N": 1, "B": 2, "S": 1, "D": 1, "U": 1, "V": 1}
+
+
+def test_row_counts_fail_for_empty_tables_and_other_numbers(spark, sf001):
+    from wattaudit.operators.quality import check_group_size, validate_inputs
+    from wattaudit.sources.tables import read_table
+
+    retailers, icps, usage, prices = (read_table(spark, sf001, n) for n in ("retailer_master", "icp_master", "monthly_consumption", "price_schedule"))
+
+    def failures(*tables, **counts) -> list[int]:
+        rows = validate_inputs(*tables, prices, expected_counts=counts or None).where("test_id <= 'I03'").collect()
+        return [r.failure_count for r in rows]
+
+    assert failures(retailers, icps, usage) == [0, 0, 0]
+    assert failures(retailers.limit(0), icps.limit(0), usage.limit(0)) == [1, 1, 1]
+    assert failures(retailers, icps, usage, retailers=retailers.count() + 2)[0] == 2
+    sizes = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
+    assert check_group_size(sizes, ["k"], 2, "G", "pairs").first().failure_count == 1
+
+
+def test_published_rates_and_reporting_counts(spark, sf001):
+    from dataclasses import replace
+    from decimal import Decimal
+
+    from tests import fixtures as fx
+    from wattaudit.config import DEFAULT_RULES
+    from wattaudit.operators import rating, reporting
+    from wattaudit.plans import jobs, publish
+
+    for rate, missing in (("0.90", 0), ("0.91", 1)):
+        announced = replace(DEFAULT_RULES, published_rates=((2026, "URESUFXD", Decimal(rate)), (2025, "URESUFXD", Decimal("0.75"))))
+        assert publish.published_rate_check(fx.tariff(spark), announced).first().failure_count == missing
+
+    recon = jobs._recon(spark, sf001, DEFAULT_RULES).persist()
+    consumption, icps, prices = jobs._rating_inputs(spark, sf001)
+    impact = reporting.impact_by_bill(rating.expected_bills(consumption, icps, prices), prices)
+    kpis = [k(recon) for k in (reporting.monthly_kpis, reporting.retailer_kpis, reporting.category_kpis)]
+
+    def failed(impact, kpis) -> set[str]:
+        wanted = ("P02", "P07M", "P07R", "P07C")
+        return {r.test_id for r in publish.reporting_checks(recon, impact, *kpis).collect() if r.test_id in wanted and r.test_status == "FAIL"}
+
+    assert failed(impact, kpis) == set()
+    assert failed(impact.where("billing_month <> '2026-05'"), [k.limit(1) for k in kpis]) == {"P02", "P07M", "P07R", "P07C"}

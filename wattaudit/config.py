@@ -98,6 +98,8 @@ class AuditRules:
     # Priority from the rounded absolute variance: <= low_limit Low, <= medium_limit Medium.
     low_limit: Decimal = Decimal("5")
     medium_limit: Decimal = Decimal("20")
+    # Rates announced to customers, which the tariff must hold: (version, component code, delivery price).
+    published_rates: tuple[tuple[int, str, Decimal], ...] = ()
     # Tariff invariants.
     tariff_rows: int = 48
     price_part_tolerance: Decimal = Decimal("0.000101")

@@ -19,7 +19,8 @@ from wattaudit.config import COMPONENTS, DEFAULT_RULES, DUPLICATE_CONSUMPTION, A
 from wattaudit.functions.expressions import dp5
 from wattaudit.operators import billed, corrections, coverage, master, quality, rating, reconcile, reporting, revenue, tariffs, usage
 from wattaudit.operators.quality import report, row_rule_checks
-from wattaudit.plans.workspace import join_path, overwrite_partitions, write_report, write_table
+from wattaudit.operators.relational import checked_join
+from wattaudit.plans.workspace import join_path, replace_month, write_report, write_table
 from wattaudit.sources.tables import BillingTables
 
 
@@ -45,6 +46,15 @@ def _gate(stage: str, checks: DataFrame, evidence_path: str, blocking: set[str]
     return rows, not quality.blocking_failures(rows, blocking)
 
 
+def published_rate_check(price_schedule: DataFrame, rules: AuditRules = DEFAULT_RULES) -> DataFrame:
+    """P-F: the tariff holds the rates that were announced to customers."""
+    matches = F.lit(False)
+    for year, code, rate in rules.published_rates:
+        matches = matches | ((F.col("price_year") == year) & (F.col("component_code") == code) & (F.col("delivery_price") == rate))
+    found = price_schedule.where(matches).select("price_year", "component_code").distinct()
+    return quality.check_row_count(found, "P-F", "Published rates are in the tariff", len(rules.published_rates))
+
+
 def publish_tariff_checks(tables: BillingTables, out_dir: str, rules: AuditRules = DEFAULT_RULES) -> StageResult:
     """Tariff invariants and the version comparison; the comparison is published on a pass."""
     checks = quality.validate_tariffs(tables.price_schedule, rules).withColumn("detail", F.lit(""))
@@ -63,6 +73,7 @@ def publish_tariff_checks(tables: BillingTables, out_dir: str, rules: AuditRules
         ),
     )
     all_checks = checks.select("test_id", "test_name", "test_status", "failure_count", "detail").unionByName(change_checks)
+    all_checks = all_checks.unionByName(report(published_rate_check(tables.price_schedule, rules)))
     rows, passed = _gate("tariffs", all_checks, join_path(out_dir, "checks", "tariffs"), None)
     outputs = {"checks": join_path(out_dir, "checks", "tariffs")}
     if passed:
@@ -123,8 +134,8 @@ def publish_rating(
                 write_table(lines, outputs["expected_lines"], "billing_month")
                 write_table(bills, outputs["expected_bills"], "billing_month")
             else:
-                overwrite_partitions(lines, outputs["expected_lines"], "billing_month")
-                overwrite_partitions(bills, outputs["expected_bills"], "billing_month")
+                replace_month(lines, outputs["expected_lines"], month)
+                replace_month(bills, outputs["expected_bills"], month)
         return StageResult(stage, rows, passed, outputs)
     finally:
         lines.unpersist()
@@ -193,6 +204,8 @@ def reporting_checks(
         F.sum("system_billed_amount_unrounded").alias("billed"),
         F.sum("expected_delivery_charge_unrounded").alias("expected"),
     )
+    changed_months = [m for m in quality.expected_months_of(rules) if m >= rules.change_date.strftime("%Y-%m")]
+    groups = (("M", "month", monthly, ["billing_month", "price_year"]), ("R", "retailer", retailer, ["retailer_id"]), ("C", "category", category, ["price_category_code"]))
     # Each month's revenue is rounded once, by half a cent at most.
     rounding = Decimal("0.005") * monthly.count()
     return report(
@@ -209,6 +222,8 @@ def reporting_checks(
         row_rule_checks(monthly, [quality.RowRule(f"{r.test_id}M", r.test_name + " (monthly)", r.passes) for r in kpi_rules]),
         row_rule_checks(retailer, [quality.RowRule(f"{r.test_id}R", r.test_name + " (retailer)", r.passes) for r in kpi_rules]),
         row_rule_checks(category, [quality.RowRule(f"{r.test_id}C", r.test_name + " (category)", r.passes) for r in kpi_rules]),
+        quality.check_value_set(impact, "billing_month", tuple(changed_months), "P02", "Price impact covers the months after the change"),
+        *[quality.check_row_count(kpis, f"P07{letter}", f"One row for each {name}", recon.select(*dims).distinct().count()) for letter, name, kpis, dims in groups],
         quality.check_control_total(monthly, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P08", "Monthly bills tie to the population", rules.variance_tolerance),
         quality.check_control_total(retailer, "bill_count", recon.select(F.lit(1).alias("one")), "one", "P09", "Retailer bills tie to the population", rules.variance_tolerance),
         quality.check_control_total(monthly, "expected_revenue", recon, "expected_delivery_charge_unrounded", "P10", "Monthly revenue ties to the population", rounding),
@@ -334,7 +349,9 @@ def built_population_checks(bills: DataFrame, built: DataFrame, targets: DataFra
 
 def detected_impact_check(ledger: DataFrame, recon: DataFrame) -> DataFrame:
     """R10: the variance found on each bill with a defect is the impact that was injected, at five places."""
-    found = ledger.join(recon.select("consumption_id", dp5(F.col("billing_variance_unrounded")).alias("detected")), "consumption_id", "left")
+    bills = recon.join(ledger.select("consumption_id"), "consumption_id", "left_semi").select("consumption_id", dp5(F.col("billing_variance_unrounded")).alias("detected"))
+    # A bill reconciled twice would be compared twice.
+    found = checked_join(ledger, bills, ["consumption_id"], "left", "one_to_one")
     same = F.col("detected") == F.col("injected_financial_impact")
     return row_rule_checks(found, [quality.RowRule("R10", "Detected variance equals the injected impact", same)])
 

@@ -38,9 +38,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+def replace_month(df: DataFrame, path: str, month: str) -> None:
+    """Replace one ``billing_month`` (YYYY-MM) of a table with the rows of ``df``, also when it has none; other months stay."""
+    df.drop("billing_month").write.mode("overwrite").parquet(join_path(path, f"billing_month={month}"))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
