@@ -33,6 +33,8 @@ SORTED_BYTES = 8_000_000
 RANGE_BYTES = 8_000_000
 # Suffixes sampled for each range, to set where it ends.
 SAMPLED_PER_RANGE = 50
+# Slices in which a language's phrases are ranked before the best of all slices are.
+RANKED_SLICES = 64
 
 
 def _chunks(texts: Iterable[bytes], limit: int = SORTED_BYTES) -> Iterator[list[bytes]]:
@@ -214,7 +216,10 @@ def mine_phrases(docs: DataFrame, least: int = 30, contained_pct: int = 80, top:
     kept = lowest.join(holders, ["lang", "phrase"], "left").where(
         F.expr(f"longer IS NULL OR CAST(longer AS DECIMAL(20,0)) * 100 < CAST(a AS DECIMAL(20,0)) * {contained_pct}")
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each slice of a language come first, so that no task ranks all its phrases.
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    in_slice = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SLICES))).orderBy(*order)
+    best = kept.withColumn("rank", F.row_number().over(in_slice)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
