@@ -132,7 +132,7 @@ def licences(ids: Column) -> Column:
     found = F.regexp_extract_all(F.array_join(ids, " "), F.lit(rf"(?<!\S)(?:spdx:\S+|{rules})(?!\S)"), F.lit(0))
 
     def name(match: Column) -> Column:
-        given = F.substring(match, 6, 1000)
+        given = F.regexp_replace(match, "^spdx:", "")
         usual = [F.when(F.lower(given) == known.lower(), known) for known in sorted({known for _, known in RULES})]
         return F.when(match.startswith("spdx:"), F.coalesce(*usual, given)).otherwise(first_known(match, RULES))
 
