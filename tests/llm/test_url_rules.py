@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import time
+from itertools import combinations
+
 from wattaudit.llm.url_rules import judge_urls
 
 PAGES = "page_id long, url string, host string, tokens string"
@@ -44,3 +48,37 @@ def test_empty_table(spark):
     assert judged(spark, ["http://a.test/"])[0][3] == "allow"
     pages = spark.createDataFrame([], PAGES)
     assert judge_urls(pages, spark.createDataFrame([], "url string, unwanted boolean")).count() == 0
+
+
+def test_verdicts_equal_trying_every_token_set(spark):
+    rng = random.Random(4)
+    # Made-up URLs of few path words; "twin" and "pair" always come together in labelled ones.
+    words = ["a", "b", "c", "d", "twin/pair"]
+
+    def url(i: int) -> str:
+        return f"http://h{i}.test/" + "/".join(rng.sample(words, rng.randint(1, 4)))
+
+    labelled = [(u, ("/a" in u and "/b" in u) or "twin" in u or rng.random() < 0.1) for u in (url(i) for i in range(300))]
+    pages = [url(1000 + i) for i in range(60)] + ["http://new.test/twin", "http://new.test/pair/x", "http://new.test/c"]
+
+    def tokens(u: str) -> frozenset[str]:
+        return frozenset([*u.split("/")[3:], "host:test"])
+
+    def blocked(u: str) -> bool:
+        for size in range(1, 5):
+            for chosen in combinations(tokens(u), size):
+                verdicts = [bad for known, bad in labelled if tokens(known).issuperset(chosen)]
+                if sum(verdicts) >= 20 and sum(verdicts) >= 0.8 * len(verdicts):
+                    return True
+        return False
+
+    got = [verdict == "block" for *_, verdict in judged(spark, pages, labelled)]
+    assert got == [blocked(u) for u in pages] and 0 < sum(got) < len(got)
+
+
+def test_long_shared_paths_are_mined_in_seconds(spark):
+    path = "/".join(f"part{chr(97 + i)}" for i in range(25))
+    labelled = [(f"http://s.test/{path}/{i}", True) for i in range(30)] + [(f"http://s.test/{path}/x", False)]
+    started = time.monotonic()
+    assert [v for *_, v in judged(spark, [f"http://new.org/{path}", "http://new.org/other"], labelled)] == ["block", "allow"]
+    assert time.monotonic() - started < 60

@@ -4,7 +4,9 @@ A host rule such as ``example.net/en/`` settles the URLs it fits. For the rest,
 frequent-pattern mining finds combinations of URL tokens (host labels, path
 segments, query keys) that go together with unwanted pages. A rule is kept when
 enough unwanted URLs speak for it, however many URLs have labels, and when it is
-confident enough and adds to every shorter rule within it.
+confident enough and adds to every shorter rule within it. Tokens that occur on
+the same labelled URLs say the same, so they are mined as one item, which any of
+them stands for; a long path that URLs share thus costs no more than one token.
 Rules are indexed by their rarest token, so a URL is compared only with rules
 that share a token with it.
 """
@@ -73,19 +75,26 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*[marked(place, tokens) for place, tokens in parts]))
 
 
-def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Token combinations that mark unwanted URLs: (tokens, anchor, confidence).
+def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> tuple[DataFrame, DataFrame]:
+    """Token combinations that mark unwanted URLs: (tokens, anchor, confidence), and what stands for each token: (token, item).
 
-    ``labelled`` holds (url string, unwanted boolean). ``anchor`` is the rule's
-    rarest token. Sets are mined among unwanted URLs, then counted among the
+    ``labelled`` holds (url string, unwanted boolean). A rule's tokens are items:
+    the first of the tokens that occur on the same URLs. ``anchor`` is the rule's
+    rarest one. Sets are mined among unwanted URLs, then counted among the
     others. A token found on unwanted URLs only is a rule by itself and is left
     out of longer sets, which could not be more certain.
     """
     known = labelled.where("url is not null and unwanted is not null")
     urls = checkpointed(known.select(F.monotonically_increasing_id().alias("row"), "unwanted", url_tokens(F.col("url")).alias("items")))
-    by_url = urls.select("row", "unwanted", F.explode("items").alias("token"))
-    counts = by_url.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.count_if("unwanted").alias("bad"))
-    frequency = checkpointed(counts.where(F.col("bad") >= mining.min_urls))
+    by_token = urls.select("row", "unwanted", F.explode("items").alias("token"))
+    # Two sums of hashes tell which tokens occur on the same URLs.
+    same = [F.sum(F.xxhash64("row", F.lit(seed)).cast("decimal(38,0)")).alias(f"rows{seed}") for seed in (0, 1)]
+    counts = by_token.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.count_if("unwanted").alias("bad"), *same)
+    known_tokens = counts.where(F.col("bad") >= mining.min_urls)
+    first = known_tokens.groupBy("freq", "bad", "rows0", "rows1").agg(F.min("token").alias("item"))
+    items = checkpointed(known_tokens.join(first, ["freq", "bad", "rows0", "rows1"]).select("token", "item", "freq", "bad"))
+    frequency = items.where("token = item").select("token", "freq", "bad")
+    by_url = by_token.join(frequency.select("token"), "token", "left_semi")
     unsure = by_url.join(frequency.where("bad < freq").select("token"), "token")
     baskets = checkpointed(unsure.groupBy("row", "unwanted").agg(F.collect_list("token").alias("items")))
     unwanted = baskets.where("unwanted").select("items")
@@ -109,12 +118,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .select(F.col("r.tokens").alias("tokens")).distinct()
     )
     anchors = by_token.join(within, "tokens", "left_anti").join(frequency, "token")
-    return anchors.groupBy("tokens", "confidence").agg(rarest)
+    return anchors.groupBy("tokens", "confidence").agg(rarest), items.select("token", "item")
 
 
-def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """(url, confidence, tokens) of the most certain rule for each distinct URL that one fits."""
-    tokens = urls.where("url is not null").distinct().withColumn("all_tokens", url_tokens(F.col("url")))
+def matched_urls(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
+    """(url, confidence, tokens) of the most certain rule for each distinct URL that one fits. See :func:`mine_rules`."""
+    used = items.join(rules.select(F.explode("tokens").alias("item")).distinct(), "item", "left_semi")
+    by_token = urls.where("url is not null").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+    tokens = by_token.join(used, "token").groupBy("url").agg(F.collect_set("item").alias("all_tokens"))
     candidates = tokens.withColumn("anchor", F.explode("all_tokens")).join(rules, "anchor")
     fitting = candidates.where(F.size(F.array_except("tokens", "all_tokens")) == 0)
     best = F.max(F.struct("confidence", "tokens")).alias("best")
@@ -140,7 +151,7 @@ def judge_urls(
 
     rows = pages.select(F.col(id_col).alias("id"), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     rows = rows.withColumn("rule", first_fit(str)).withColumn("ruled", first_fit(lambda r: r.verdict))
-    found = matched_urls(rows.where("rule is null").select("url"), mine_rules(labelled, mining))
+    found = matched_urls(rows.where("rule is null").select("url"), *mine_rules(labelled, mining))
     verdict = F.coalesce("ruled", F.when(F.col("confidence").isNotNull(), "block"), F.lit("allow"))
     # A URL that a host rule settles has no match to look up.
     return rows.join(found, "url", "left").select(
