@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from wattaudit.llm.main_text import extract_main_text, main_text, second_pass
@@ -54,3 +56,39 @@ def test_column(spark):
     rows = extract_main_text(pages).collect()
     assert [(r.page_id, r.url, r.n_chars) for r in rows] == [(1, "u", len(main_text(PAGE))), (1, "u", 0)] and rows[1].text == ""
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "kept",
+    [
+        '<header class="entry-header"><h1>Made-up headline</h1></header>',
+        '<section id="related-work"><h2>Made-up headline</h2></section>',
+        '<h2 id="search-methods">Made-up headline</h2>',
+        '<p id="social-effects">Made-up headline</p>',
+        '<section class="notices"><p>Made-up headline</p></section>',
+    ],
+)
+def test_names_of_headings_and_sections_rule_nothing_out(kept):
+    assert main_text(f"<body><article>{kept}<p>Text.</p></article></body>") == "Made-up headline\nText."
+
+
+@pytest.mark.parametrize(
+    "left_out",
+    ['<div class="cookie-notice">Made up</div>', '<ul class="share-bar"><li>Made up</ul>', '<section id="comments"><p>Made up</section>', '<div id="respond">Made up</div>', "<aside>Made up</aside>"],
+)
+def test_boxes_within_an_article_are_left_out_by_class(left_out):
+    assert main_text(f"<body><article><p>Text.</p>{left_out}<p>More.</p></article></body>") == "Text.\nMore."
+
+
+def test_pages_without_an_article_element():
+    menu = '<div><a href="/a">一</a> <a href="/b">二</a></div>'
+    chinese = "這是為測試而寫的一段很長的文字。" * 8
+    assert main_text(f"<body>{menu}<div><p>{chinese}</p></div></body>") == chinese
+    english = "This is the text of a post that was made up for the test, and it is long enough to be one of its own."
+    assert main_text(f'<body>{menu}<div class="content-sidebar-wrap"><p>{english}</p></div><div class="sidebar">Links</div></body>') == english
+
+
+def test_a_hundred_thousand_unclosed_paragraphs():
+    started = time.monotonic()
+    text = main_text("<article>" + "<p>Word <li><b>x" * 100_000)
+    assert text.count("\n") == 199_999 and time.monotonic() - started < 30
