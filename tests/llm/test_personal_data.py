@@ -81,3 +81,13 @@ def test_running_totals(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, []).where("false")).count() == 0
+
+
+def test_contexts_hold_whole_words_however_long(spark):
+    # Made-up numbers; the word before them is longer than any usual one.
+    long_word = "https://made.up.test/" + "x" * 300
+    seeds = [f"see {long_word} +1 (386) 555-{3700 + i}" for i in range(8)]
+    texts = [*seeds, f"see {long_word} 386 555 1234", f"not {long_word} 386 555 1234"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in find_personal_data(docs).collect()}
+    assert found == {**dict.fromkeys(range(9), 1), 9: 0}

@@ -40,7 +40,8 @@ CANDIDATE = "|".join((PHONE, EMAIL, IP, CARD_RUN, RUN, TOKEN))
 # A run can end before its fifth digit, where the next group belongs to a word.
 LONG_ENOUGH = rf"^\+|@|^{IP}$|(?:[^0-9]*+[0-9]){{{LEAST_DIGITS}}}"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-CONTEXT_CHARS = 64
+# The two words before an identifier, in a text read backwards.
+LAST_WORDS = rf"^{SPACE}*+{NOT_SPACE}++{SPACE}++{NOT_SPACE}++"
 BLOCK = 256
 
 
@@ -71,7 +72,7 @@ def running_totals(values: Column) -> Column:
 
 
 def find_all(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` in order: start, end (exclusive, in code points), value and the text just before."""
+    """All matches of ``pattern`` in order: start, end (exclusive, in code points), value and the two words before."""
 
     def spans(both: Column) -> Column:
         found, between = both["found"], both["between"]
@@ -81,7 +82,7 @@ def find_all(text: Column, pattern: str) -> Column:
             lambda ends: F.transform(
                 F.arrays_zip(found.alias("found"), between.alias("between"), ends.alias("ends")),
                 lambda x: F.struct(
-                    (x["ends"] - F.length(x["found"])).alias("start"), x["ends"].alias("end"), x["found"].alias("value"), F.substring(x["between"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")
+                    (x["ends"] - F.length(x["found"])).alias("start"), x["ends"].alias("end"), x["found"].alias("value"), F.reverse(F.regexp_extract(F.reverse(x["between"]), LAST_WORDS, 0)).alias("before")
                 ),
             ),
         )
