@@ -71,3 +71,9 @@ def test_equals_plain_counts(spark, range_bytes):
 def test_empty_table(spark):
     assert mine_phrases(documents(spark, [])).count() == 0
     assert mine_phrases(documents(spark, [None, "", " \n"])).count() == 0
+
+
+def test_ranges_set_from_very_few_words(spark):
+    docs = spark.createDataFrame([(f"l{i % 40}", "one two") for i in range(400)], "lang string, text string")
+    counted = phrase_counts(docs, 10, 100).where("words = 2").collect()
+    assert {(r.lang, r.phrase, r["count"]) for r in counted} == {(f"l{i}", "one two", 10) for i in range(40)}

@@ -106,7 +106,8 @@ def _range_ends(texts: DataFrame, range_bytes: int) -> list[tuple]:
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, vocabulary, rows, counts in _by_language(frames):
             picked = vocabulary[rows[np.random.default_rng(len(rows)).random(len(rows)) < 1 / 20]]
-            yield pd.DataFrame({"lang": lang, "words": list(picked)})
+            if len(picked):
+                yield pd.DataFrame({"lang": lang, "words": picked.tolist()})
 
     drawn = texts.sample(share, seed=7).mapInPandas(sample, "lang string, words array<binary>").collect()
     keys = sorted((row.lang, *map(bytes, row.words)) for row in drawn)
