@@ -19,8 +19,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattaudit.functions.sizing import bounded_broadcast
 from wattaudit.llm.storage import checkpointed
 
+# Tables of tokens up to this many rows go to every task, so that URLs stay where they are.
+BROADCAST_TOKENS = 200_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -94,7 +97,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> tuple[DataFram
     first = known_tokens.groupBy("freq", "bad", "rows0", "rows1").agg(F.min("token").alias("item"))
     items = checkpointed(known_tokens.join(first, ["freq", "bad", "rows0", "rows1"]).select("token", "item", "freq", "bad"))
     frequency = items.where("token = item").select("token", "freq", "bad")
-    by_url = by_token.join(frequency.select("token"), "token", "left_semi")
+    by_url = by_token.join(bounded_broadcast(frequency.select("token"), BROADCAST_TOKENS), "token", "left_semi")
     unsure = by_url.join(frequency.where("bad < freq").select("token"), "token")
     baskets = checkpointed(unsure.groupBy("row", "unwanted").agg(F.collect_list("token").alias("items")))
     unwanted = baskets.where("unwanted").select("items")
@@ -125,7 +128,7 @@ def matched_urls(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFra
     """(url, confidence, tokens) of the most certain rule for each distinct URL that one fits. See :func:`mine_rules`."""
     used = items.join(rules.select(F.explode("tokens").alias("item")).distinct(), "item", "left_semi")
     by_token = urls.where("url is not null").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
-    tokens = by_token.join(used, "token").groupBy("url").agg(F.collect_set("item").alias("all_tokens"))
+    tokens = by_token.join(bounded_broadcast(used, BROADCAST_TOKENS), "token").groupBy("url").agg(F.collect_set("item").alias("all_tokens"))
     candidates = tokens.withColumn("anchor", F.explode("all_tokens")).join(rules, "anchor")
     fitting = candidates.where(F.size(F.array_except("tokens", "all_tokens")) == 0)
     best = F.max(F.struct("confidence", "tokens")).alias("best")
