@@ -17,13 +17,13 @@
     FROM (SELECT *, count(*) OVER (PARTITION BY icp_id) AS n FROM icp_master)
 ), checks AS (
     SELECT unnest([
-        {'test_id': 'Q01', 'test_name': 'Duplicate ICP IDs', 'failure_count': q1},
-        {'test_id': 'Q02', 'test_name': 'Duplicate consumption IDs', 'failure_count': q2},
-        {'test_id': 'Q03', 'test_name': 'Consumption rows without ICP master data', 'failure_count': q3},
-        {'test_id': 'Q04', 'test_name': 'ICP rows without retailer master data', 'failure_count': q4},
-        {'test_id': 'Q05', 'test_name': 'Negative time-band consumption values', 'failure_count': q5},
-        {'test_id': 'Q06', 'test_name': 'Time-band quantities not reconciling to total kWh', 'failure_count': q6},
-        {'test_id': 'Q07', 'test_name': 'Expected billing rows without six price components', 'failure_count': (SELECT count(*) FROM covered WHERE components <> 6)}
+        {'test_id': 'Q01', 'test_name': 'Connections on several master rows', 'failure_count': q1},
+        {'test_id': 'Q02', 'test_name': 'Bills read several times', 'failure_count': q2},
+        {'test_id': 'Q03', 'test_name': 'Readings of unknown connections', 'failure_count': q3},
+        {'test_id': 'Q04', 'test_name': 'Connections of unknown retailers', 'failure_count': q4},
+        {'test_id': 'Q05', 'test_name': 'Readings with a band below zero', 'failure_count': q5},
+        {'test_id': 'Q06', 'test_name': 'Readings whose bands miss the total', 'failure_count': q6},
+        {'test_id': 'Q07', 'test_name': 'Bills without all six prices', 'failure_count': (SELECT count(*) FROM covered WHERE components <> 6)}
     ], recursive := true)
     FROM feed, connections
 )
