@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattaudit.config import DEFAULT_RULES, AuditRules
 from wattaudit.functions.expressions import cents, dec, exact, quotient, sum_present
+from wattaudit.operators.dated_join import join_in_force
 from wattaudit.operators.rating import RATED_USAGE_COLUMNS, expected_total_sql, with_prices
 from wattaudit.operators.reporting import impact_prices, line_quantities, with_both_charges
 from wattaudit.operators.usage import late_arrival
@@ -197,19 +198,15 @@ def unknown_frequencies(
         terms.select("retailer_id", "billing_frequency", "effective_from", "effective_to")
     )
     is_known = reduce(lambda a, b: a | b, [folded(F.col("billing_frequency")) == folded(F.lit(value)) for value in known])
-    unknown = texts.where(~F.coalesce(is_known, F.lit(False))).groupBy("retailer_id", "billing_frequency").agg(
-        F.collect_set(F.struct("effective_from", "effective_to")).alias("windows")
-    )
+    unknown = texts.where(~F.coalesce(is_known, F.lit(False)))
     daily = bills.groupBy("retailer_id", "billing_period_start").agg(
         F.count(F.lit(1)).alias("bills"), F.sum("expected_delivery_charge_unrounded").alias("total")
     )
-    day = F.col("billing_period_start")
-    in_force = F.exists(
-        "windows",
-        lambda w: (w["effective_from"].isNull() | (w["effective_from"] <= day)) & (w["effective_to"].isNull() | (w["effective_to"] >= day)),
-    )
-    matched = unknown.join(daily, "retailer_id", "left").withColumn("in_force", F.coalesce(in_force, F.lit(False)))
-    return matched.groupBy("retailer_id", "billing_frequency").agg(
-        F.coalesce(F.sum(F.when(F.col("in_force"), F.col("bills"))), F.lit(0)).cast("long").alias("affected_bills"),
-        cents(_or_zero(F.sum(F.when(F.col("in_force"), F.col("total"))))).alias("expected_revenue"),
+    # A day counts once for a text, also where several of its terms hold it.
+    affected = join_in_force(daily, unknown, ["retailer_id"], "billing_period_start").select(
+        "retailer_id", "billing_frequency", "billing_period_start", "bills", "total"
+    ).distinct()
+    without_bills = unknown.select("retailer_id", "billing_frequency", F.lit(0).alias("bills"), F.lit(None).alias("total"))
+    return affected.drop("billing_period_start").union(without_bills).groupBy("retailer_id", "billing_frequency").agg(
+        F.sum("bills").cast("long").alias("affected_bills"), cents(_or_zero(F.sum("total"))).alias("expected_revenue")
     )
