@@ -7,8 +7,10 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents, odd_texts, prose
-from wattaudit.llm.source_mix import mix_sources, mixed_documents, source_targets
+from wattaudit.llm.source_mix import BINS, draw_bin, mix_sources, mixed_documents, source_targets
 
 
 def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -65,5 +67,15 @@ def test_good_documents_are_taken_first(spark):
     assert clean > 2 * noisy > 0
 
 
+@pytest.mark.parametrize("weight", [0.05, 0.1, 0.3, 1.0])
+def test_no_bin_holds_many_draws(spark, weight):
+    n = 1 << 20
+    draw = -F.log((F.col("id") + 0.5) / n) / weight
+    bins = spark.range(n).select(draw.alias("draw"), draw_bin(draw).alias("bin")).groupBy("bin").agg(F.count("*").alias("n"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+    rows = sorted(bins.collect())
+    assert max(r.n for r in rows) <= 3.1 * n / BINS + 1
+    assert all(a.high < b.low for a, b in zip(rows, rows[1:]))
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark, []).where("false")).count() == 0

@@ -24,6 +24,8 @@ from wattaudit.llm.storage import checkpointed
 from wattaudit.llm.words import chars_in, word_count
 
 BINS = 1 << 14
+# Draws of a text spread evenly over the bins if its weight is near one of these; no weight fills a bin with over 3/BINS of its draws.
+BIN_WEIGHTS = (1.0, 0.25, 0.05)
 SYMBOL = r"[#*$%&|<>{}\[\]\\^~=]"
 # Sources up to this number are sent to every task; more are joined by a shuffle.
 SOURCES_SENT = 100_000
@@ -35,6 +37,12 @@ def text_quality(text: Column) -> Column:
     return F.greatest(F.lit(0.05), 1 - 10 * F.coalesce(share, F.lit(0.0)))
 
 
+def draw_bin(draw: Column) -> Column:
+    """The bin of a draw; bins are in the order of draws and hold few of them, whatever the texts' weights."""
+    below = sum((1 - F.exp(-draw * weight) for weight in BIN_WEIGHTS), F.lit(0.0)) / len(BIN_WEIGHTS)
+    return F.least(F.floor(below * BINS), F.lit(BINS - 1)).cast("int")
+
+
 @dataclass(frozen=True)
 class MixColumns:
     """Which columns of the documents hold what the mix needs."""
@@ -52,7 +60,7 @@ def _drawn(docs: DataFrame, columns: MixColumns) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("doc"), F.col(columns.source).alias("source"), word_count(text).alias("size"), (-F.log(uniform) / text_quality(text)).alias("draw")
     )
-    return rows.withColumn("bin", F.least(F.floor((1 - F.exp(-F.col("draw"))) * BINS), F.lit(BINS - 1)).cast("int"))
+    return rows.withColumn("bin", draw_bin(F.col("draw")))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:
