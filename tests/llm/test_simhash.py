@@ -9,7 +9,7 @@ import xxhash
 
 from tests.llm.corpus import SCHEMA, documents, odd_texts, prose
 from wattaudit.llm.components import connected_components
-from wattaudit.llm.simhash import near_duplicate_groups, one_of_each_group, similar_fingerprints
+from wattaudit.llm.simhash import band_number, near_duplicate_groups, one_of_each_group, similar_fingerprints
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -59,8 +59,8 @@ def test_groups_equal_all_pairs(spark):
     assert len(set(expected.values())) < len(texts) - 20
 
 
-@pytest.mark.parametrize("part_rows", [3, 4096])
-def test_links_of_random_fingerprints_lose_no_connection(spark, part_rows):
+@pytest.mark.parametrize("part_rows, bands", [(3, None), (4096, None), (4096, 8)])
+def test_links_of_random_fingerprints_lose_no_connection(spark, part_rows, bands):
     rng = random.Random(3)
     prints = {}
     for _ in range(40):
@@ -71,12 +71,17 @@ def test_links_of_random_fingerprints_lose_no_connection(spark, part_rows):
                 base ^= 1 << bit
     prints = {i: p for p, i in {p: i for i, p in prints.items()}.items()}
     nodes = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p, i) for i, p in prints.items()], "bits long, node long")
-    links = similar_fingerprints(nodes, 4, part_rows)
+    links = similar_fingerprints(nodes, 4, part_rows, bands)
     assert all((prints[r.a] ^ prints[r.b]).bit_count() <= 4 for r in links.collect())
     roots = {r.node: r.root for r in connected_components(links).collect()}
     assert {i: roots.get(i, i) for i in prints} == plain_groups(prints, 4)
 
 
+def test_more_fingerprints_get_more_bands():
+    numbers = [band_number(10**power, 4) for power in range(14)]
+    assert numbers == sorted(numbers) and numbers[5] == 6 and numbers[9] > 7 and numbers[-1] < 14
+
+
 def test_components_of_a_long_chain_and_repeated_links(spark):
     links = [(i + 1, i) for i in range(300)] + [(5, 4), (4, 5), (7, 7), (1000, 999), (None, 3)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}

@@ -5,9 +5,10 @@ texts get fingerprints that differ in few bits. To find all pairs within a
 distance of d bits, each fingerprint is mapped to the number of one-bits in
 each of 32 two-bit segments. The Manhattan distance between two such count
 vectors is a lower bound of the bit distance: if it is at most d, and the
-vectors are cut into d + 2 bands, two bands at least are equal. Each pair of
-bands is therefore a grid whose cells hold all candidates; those are compared
-by the bound and then by the exact bit distance.
+vectors are cut into b bands, b - d bands at least are equal. Each choice of so
+many bands is therefore a grid whose cells hold all candidates; those are
+compared by the bound and then by the exact bit distance. More bands make more
+grids with smaller cells, so their number rises slowly with that of fingerprints.
 
 Only links that join two groups for the first time leave a cell, so a group of
 n near copies yields about n links, not n squared.
@@ -16,7 +17,10 @@ n near copies yields about n links, not n squared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from math import comb
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -30,6 +34,8 @@ from wattaudit.llm.storage import checkpointed
 HASH_SEED = 42
 SEGMENTS = 32
 EVEN_BITS = 0x5555555555555555
+CELL_ROWS = 64
+MOST_GRIDS = 1_000
 # Shingles hashed at a time, which bounds the memory that one long text takes.
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -74,6 +80,15 @@ def _band_masks(bands: int) -> list[int]:
     return [sum(1 << b for b in range(lo, hi)) for lo, hi in zip(edges, edges[1:])]
 
 
+def band_number(fingerprints: int, max_bits: int) -> int:
+    """The fewest bands for which a cell holds about ``CELL_ROWS`` unrelated fingerprints or fewer, within ``MOST_GRIDS``."""
+    bands = max_bits + 2
+    # Two random segments have the same count in 3 of 8 cases.
+    while fingerprints * 0.375 ** (SEGMENTS * (bands - max_bits) / bands) > CELL_ROWS and bands < SEGMENTS and comb(bands + 1, max_bits) <= MOST_GRIDS:
+        bands += 1
+    return bands
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
@@ -154,17 +169,19 @@ def _link_cells(max_bits: int):
     return run
 
 
-def similar_fingerprints(nodes: DataFrame, max_bits: int, part_rows: int) -> DataFrame:
+def similar_fingerprints(nodes: DataFrame, max_bits: int, part_rows: int, bands: int | None = None) -> DataFrame:
     """Links (a, b) between nodes, enough to connect all whose fingerprints differ in ``max_bits`` bits or fewer.
 
     ``nodes`` holds distinct fingerprints: (bits long, node long). A cell of
     more than ``part_rows`` rows is cut into parts, and every two parts are
-    compared in a task of their own.
+    compared in a task of their own. ``bands`` changes the work, not the links'
+    groups; by default it follows from the number of nodes.
     """
-    masks = _band_masks(max_bits + 2)
+    bands = bands or band_number(nodes.count(), max_bits)
+    grids = [reduce(or_, masks) for masks in combinations(_band_masks(bands), bands - max_bits)]
     counts = _segment_counts(F.col("bits"))
     cells = nodes.select(
-        "bits", "node", F.posexplode(F.array(*[counts.bitwiseAND(F.lit(_signed(a | b))) for a, b in combinations(masks, 2)])).alias("grid", "cell")
+        "bits", "node", F.posexplode(F.array(*[counts.bitwiseAND(F.lit(_signed(grid))) for grid in grids])).alias("grid", "cell")
     )
     sizes = cells.groupBy("grid", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     split = (
