@@ -36,6 +36,18 @@ def test_small_memory_changes_nothing(monkeypatch):
         assert encoder.encode([text or ""])[0].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_text_without_spaces_is_not_kept_for_long(monkeypatch):
+    monkeypatch.setattr("wattaudit.llm.chunk_tokens.CHUNK_CHARS_KEPT", 20_000)
+    monkeypatch.setattr("wattaudit.llm.chunk_tokens.WORD_CHARS_KEPT", 20_000)
+    tokenizer = load_tokenizer(tokenizer_definition())
+    encoder = ChunkEncoder(tokenizer)
+    for start in range(60):
+        text = "".join(chr(0x4E00 + (start * 37 + i * i) % 9000) for i in range(1500))
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        for kept in (encoder.chunks, encoder.words, encoder.older):
+            assert sum(map(len, kept)) <= 21_500
+
+
 def test_column_round_trip(spark):
     definition = tokenizer_definition()
     tokenizer = load_tokenizer(definition)

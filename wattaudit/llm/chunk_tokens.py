@@ -8,7 +8,8 @@ repaired by re-encoding from the last space before the cut to the next one
 after it. Between spaces the tokenizer sees nothing of the rest, so the repaired
 ids agree exactly with those of the whole text.
 
-Memory is bounded: what a task remembers is cleared at a fixed size. Texts are
+Memory is bounded: what a task remembers is cleared at a fixed number of entries
+or characters. Texts are
 not moved between machines, since that costs more than encoding a chunk again
 in another task.
 """
@@ -32,6 +33,9 @@ HASH_FACTOR = 0x01000193
 CHUNK_CHARS = 512
 CHUNKS_KEPT = 20_000
 WORDS_KEPT = 300_000
+# Text without spaces makes long words and chunks, so their characters count too. Ids take up to 16 bytes for each.
+CHUNK_CHARS_KEPT = 12_000_000
+WORD_CHARS_KEPT = 4_000_000
 TEXTS_AT_ONCE = 256
 
 
@@ -65,6 +69,7 @@ class ChunkEncoder:
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.chunk_chars = self.word_chars = 0
         probe = "one two,  three 's é\n4"
         apart = b"".join(self._direct(part) for part in probe.split(" "))
         #: Whether ids of words do not depend on the spaces around them; if they do, texts are encoded whole.
@@ -80,9 +85,11 @@ class ChunkEncoder:
         older half and the rest is forgotten.
         """
         unknown = [word for word in words if word not in self.words]
-        if len(self.words) + len(unknown) > WORDS_KEPT:
+        self.word_chars += sum(map(len, unknown))
+        if len(self.words) + len(unknown) > WORDS_KEPT or self.word_chars > WORD_CHARS_KEPT:
             self.older, self.words = self.words, {}
             unknown = list(words)
+            self.word_chars = sum(map(len, unknown))
         fresh = []
         for word in unknown:
             ids = self.older.get(word)
@@ -98,9 +105,11 @@ class ChunkEncoder:
         if not self.splits_at_spaces:
             return [np.frombuffer(self._direct(text), dtype=np.int32) for text in texts]
         pieces = [repaired_chunks(text) for text in texts]
-        if len(self.chunks) > CHUNKS_KEPT:
+        if len(self.chunks) > CHUNKS_KEPT or self.chunk_chars > CHUNK_CHARS_KEPT:
             self.chunks.clear()
+            self.chunk_chars = 0
         fresh = {chunk: chunk.split(" ") for chunk in {chunk for chunks in pieces for chunk in chunks} if chunk not in self.chunks}
+        self.chunk_chars += sum(map(len, fresh))
         self._learn({word for words in fresh.values() for word in words})
         for chunk, words in fresh.items():
             self.chunks[chunk] = b"".join([self.words[word] for word in words])
