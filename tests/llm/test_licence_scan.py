@@ -67,6 +67,42 @@ HEADERS = {
     "Under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA"],
 }
 
+GPL_TEXT = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+
+  The GNU General Public License is a free, copyleft license for software and other kinds of works.
+
+  13. Use with the GNU Affero General Public License.
+
+  You have permission to combine any covered work with one under version 3 of the GNU Affero General Public License.
+
+"""
+OTHERS = {
+    GPL_TEXT: ["GPL-3.0"],
+    GPL_TEXT + GPL_START.format(":", ",", 3) + GPL_END + "\nUse the GNU Lesser General Public License instead of this License.": ["GPL-3.0"],
+    GPL_TEXT + "Parts are under the MIT License.": ["GPL-3.0", "MIT"],
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""": ["ISC"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": ["0BSD"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.": ["Zlib"],
+    "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+    "Licensed under the Apache License 2.0": ["Apache-2.0"],
+    "License: MIT": ["MIT"],
+    "License: GPLv3+": ["GPL-3.0-or-later"],
+    "Under GPL-2.0-or-later or LGPL v2.1.": ["GPL-2.0-or-later", "LGPL-2.1"],
+    "Not licensed under the GNU General Public License version 3": [],
+    "It is not licensed under the GPL v2 but under the MIT license.": ["MIT"],
+}
+
+
+def test_licence_texts_names_and_denials(spark):
+    got = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(OTHERS) * 2)).collect()}
+    assert [got[i] for i in range(2 * len(OTHERS))] == list(OTHERS.values()) * 2
+
 
 def test_standard_headers(spark):
     got = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(HEADERS))).collect()}

@@ -6,6 +6,8 @@ identifiers: the phrases of a rule must follow each other in order, with nothing
 but unknown text between them. The longest rule that fits at a place explains
 it, so a BSD notice of three clauses is not reported as one of two, and the
 closing sentences of a GNU notice are not reported as a licence of their own.
+The full text of a GNU licence also explains the related licences it mentions. A
+sentence that says what a work is not licensed under names no licence.
 """
 
 from __future__ import annotations
@@ -35,17 +37,31 @@ CC_NC, CC_SA, CC_ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd
 #: Known phrases, normalised (lower case, runs of other characters than letters, digits and dots turned into one
 #: space), as regular expressions; the first that matches at a place names it.
 PHRASES = (
-    ("apache2", r"licensed under the apache license version 2(?:\.0)?"),
-    ("mit", r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit license"),
+    ("denied", r"not (?:released|licensed|distributed|available|covered) (?:under|by)\b.*?(?= but\b|$)"),
+    ("apache2", r"apache licen[sc]e (?:version |v\.? ?)?2(?:\.0)?"),
+    ("mit", r"(?:mit licen[sc]e|licen[sc]e mit)"),
     ("mitgrant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mitnotice", r"above copyright notice and this permission notice shall be included"),
+    ("isc", r"permission to use copy modify and or distribute this software\b.*?\bprovided that the above copyright notice"),
+    ("bsdzero", r"permission to use copy modify and or distribute this software\b.*?\bis hereby granted"),
+    ("unlicense", r"free and unencumbered software released into the public domain"),
+    ("zlib", r"altered source versions must be plainly marked as such"),
+    ("epl2", r"eclipse public license (?:version |v\.? ?)?2\.0"),
+    *[
+        (f"{known}text", rf"{GNU[known.rstrip('0123456789')]} version {version} (?:[0-9]+ )?(?:february|june|november) [0-9]{{4}}")
+        for known, _, version in GNU_VERSIONS
+    ],
     *[(f"{family}ref", rf"(?:see the {name} for more details|received a copy of the {name})") for family, name in GNU.items()],
     *[
-        (known, rf"{GNU[known.rstrip('0123456789')]}(?: as published by the free software foundation)?(?: either)? (?:version |v\.? ?){version}(?:\.0)?(?!\.?[0-9])")
+        (
+            known,
+            rf"(?:{GNU[known.rstrip('0123456789')]}(?: as published by the free software foundation)?(?: either)? (?:version |v\.? ?)"
+            rf"|{known.rstrip('0123456789')} ?(?:version |v\.? ?)?){version}(?:\.0)?(?!\.?[0-9])",
+        )
         for known, _, version in GNU_VERSIONS
     ],
     *GNU.items(),
-    ("orlater", r"any later version"),
+    ("orlater", r"(?:any later version|or later)"),
     ("mpl2", r"mozilla public license (?:v\. |version )?2\.0"),
     ("bsduse", r"redistribution and use in source and binary forms\b.*?\bpermitted"),
     ("bsdsource", r"redistributions of source code must retain the above copyright notice"),
@@ -63,6 +79,7 @@ PHRASES = (
 GNU_REFERENCES = "(?: [al]?gplref)*+"
 #: Sequences of identifiers, as regular expressions, and the licence each stands for; longer ones come first.
 RULES = (
+    *[(f"{known}text(?: (?!\\S*text\\b)(?:[al]?gpl[a-z0-9]*|orlater))*+", name) for known, name, _ in GNU_VERSIONS],
     ("bsduse bsdsource bsdbinary bsdnames", "BSD-3-Clause"),
     ("bsduse bsdsource bsdbinary", "BSD-2-Clause"),
     ("mitgrant mitnotice", "MIT"),
@@ -74,6 +91,11 @@ RULES = (
     ("apache2", "Apache-2.0"),
     ("mit", "MIT"),
     ("mitgrant", "MIT"),
+    ("isc", "ISC"),
+    ("bsdzero", "0BSD"),
+    ("unlicense", "Unlicense"),
+    ("zlib", "Zlib"),
+    ("epl2", "EPL-2.0"),
     ("mpl2", "MPL-2.0"),
     ("ccbyncsa", "CC-BY-NC-SA"),
     ("ccbyncnd", "CC-BY-NC-ND"),
@@ -85,7 +107,7 @@ RULES = (
     ("reserved", "All-rights-reserved"),
 )
 # A sentence without any of these words is in no known notice.
-HINT = r"(?i)licen[sc]e|permission|redistribution|neither\W+the\W+name|later\W+version|creative\W+commons|\bcc|public\W+domain|rights\W+reserved"
+HINT = r"(?i)licen[sc]e|permission|redistribution|neither\W+the\W+name|later\W+version|altered\W+source|\b[al]?gpl|creative\W+commons|\bcc|public\W+domain|rights\W+reserved"
 # An SPDX line names its licences itself: identifiers joined by AND or OR, each perhaps WITH an exception.
 SPDX_TAG = "(?i:SPDX[- ]License[- ]Identifier:)"
 SPDX_NAME = r"[(\x20\t]*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?[)\x20\t]*"
@@ -107,7 +129,9 @@ def spdx_ids(sentence: Column) -> Column:
 
 def phrase_ids(sentence: Column) -> Column:
     """Identifiers of the known phrases in a sentence, in order."""
-    plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " "))
+    # A plus sign after a GNU version, as in "GPLv3+", stands for later ones.
+    spelt_out = F.regexp_replace(F.lower(sentence), r"(gpl[ v-]{0,3}[0-9](?:\.[0-9])?)\+", "$1 or later")
+    plain = F.trim(F.regexp_replace(spelt_out, r"[^\p{L}\p{N}.]+", " "))
     known = tuple((pattern, name) for name, pattern in PHRASES)
     found = F.regexp_extract_all(plain, F.lit(rf"\b(?:{'|'.join(pattern for pattern, _ in known)})\b"), F.lit(0))
     return F.transform(found, lambda phrase: first_known(phrase, known))
