@@ -145,8 +145,11 @@ def inject_defects(billed: DataFrame, targets: DataFrame, tariff: DataFrame, rul
 
     ``tariff`` is the pivoted lookup of
     :func:`wattaudit.operators.tariffs.tariff_lookup`. Re-priced lines take the
-    price of the same component under another version or category.
+    price of the same component under another version or category. A duplicate
+    repeats the component named in ``repeated``, or Peak if targets lack that column.
     """
+    if "repeated" not in targets.columns:
+        targets = targets.withColumn("repeated", F.lit("Peak"))
     t = bounded_broadcast(targets.select("consumption_id", "defect_type", "repeated"), TARGET_ROW_BOUND)
     lines = billed.join(t, "consumption_id", "left")
     defect = F.col("defect_type")
