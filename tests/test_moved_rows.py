@@ -24,3 +24,19 @@ def test_equal_rows_pair_without_a_join(spark):
     matches = bag_matches(left, right)
     assert matches.first().rows_matching == 3
     assert "Join" not in _plan(matches)
+
+
+def test_a_large_csv_file_is_read_in_shares_unless_a_text_breaks_a_line(spark, scratch):
+    rows = [(i, f'note "{i}"') for i in range(2000)]
+    broken = [*rows, (2000, "two\nlines")]
+    for name, data in (("plain", rows), ("broken", broken)):
+        write_csv(spark.createDataFrame(data, NOTES).coalesce(1), os.path.join(scratch, name))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        plain = read_csv(spark, os.path.join(scratch, "plain"), NOTES)
+        assert plain.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, plain.collect())) == rows
+        assert sorted(map(tuple, read_csv(spark, os.path.join(scratch, "broken"), NOTES).collect())) == broken
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
