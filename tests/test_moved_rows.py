@@ -40,3 +40,20 @@ def test_a_large_csv_file_is_read_in_shares_unless_a_text_breaks_a_line(spark, s
         assert sorted(map(tuple, read_csv(spark, os.path.join(scratch, "broken"), NOTES).collect())) == broken
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_stored_lines_stay_where_they_are_unless_they_repeat(spark, scratch, sf001, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf001, "system_billing_detail.parquet")).dropDuplicates(["system_line_id"]).limit(50).persist()
+    plans, write = [], KeyedState.write
+
+    def watched(self, table, rows, *args, **kwargs):
+        plans.append(_plan(rows))
+        return write(self, table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(KeyedState, "write", watched)
+    state = KeyedState(spark, os.path.join(scratch, "state"))
+    incremental.store_lines(state, lines.unionByName(lines.limit(5)), "first")
+    state.commit("first")
+    assert "LeftAnti" in plans[0]
+    assert state.received("billed_lines", incremental.SYSTEM_BILLING_DETAIL).count() == 50
+    lines.unpersist()
