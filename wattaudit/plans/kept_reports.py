@@ -15,7 +15,7 @@ from wattaudit.config import DEFAULT_RULES, ISSUE_STATUS_OPEN, AuditRules
 from wattaudit.functions.sequence import format_id, with_sequence
 from wattaudit.operators.reconcile import RECONCILIATION_SCHEMA
 from wattaudit.operators.reporting import KPI_MEASURES, kpi_measures, kpi_sums
-from wattaudit.plans.incremental import merge_reconcile_batch
+from wattaudit.plans.incremental import merge_reconcile_batch, touched_bills
 from wattaudit.plans.keyed_state import KeyedState, content_name
 from wattaudit.plans.workspace import join_path
 
@@ -42,10 +42,6 @@ ISSUES = T.StructType(
 )
 
 
-def _touched_bills(readings: DataFrame, lines: DataFrame) -> DataFrame:
-    return readings.select("consumption_id").unionByName(lines.select("consumption_id")).distinct()
-
-
 def _before_and_after(spark: SparkSession, recon_dir: str, batch_id: str, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The touched bills as reconciled before and after the batch."""
     state = KeyedState(spark, recon_dir)
@@ -79,7 +75,7 @@ def merge_kpi_batch(
     batch_id = f"{number}-{content_name(readings, lines)}"
     merge_reconcile_batch(spark, recon_dir, readings, lines, icps, prices, batch_id, rules)
     if not kpis.holds(batch_id):
-        before, after = _before_and_after(spark, recon_dir, batch_id, _touched_bills(readings, lines))
+        before, after = _before_and_after(spark, recon_dir, batch_id, touched_bills(KeyedState(spark, recon_dir), batch_id))
         changes = _added_up(_signed_sums(before, -1, rules).unionByName(_signed_sums(after, 1, rules))).persist()
         known = kpis.current("sums", KPI_STATE, "group", touched=changes)
         kpis.write("sums", _added_up(known.unionByName(changes)).where("bill_count <> 0"), "group", batch_id, changes)
@@ -106,7 +102,7 @@ def merge_issue_batch(
     merge_reconcile_batch(spark, recon_dir, readings, lines, icps, prices, batch_id, rules)
     if register.holds(batch_id):
         return
-    touched = _touched_bills(readings, lines)
+    touched = touched_bills(KeyedState(spark, recon_dir), batch_id)
     _, bills = _before_and_after(spark, recon_dir, batch_id, touched)
     known = register.current("issues", ISSUES, touched=touched)
     review = F.col("validation_status") == "REVIEW"
