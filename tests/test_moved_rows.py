@@ -57,3 +57,13 @@ def test_stored_lines_stay_where_they_are_unless_they_repeat(spark, scratch, sf0
     assert "LeftAnti" in plans[0]
     assert state.received("billed_lines", incremental.SYSTEM_BILLING_DETAIL).count() == 50
     lines.unpersist()
+
+
+def test_streamed_batches_are_not_kept_in_memory(spark, scratch, sf001, monkeypatch):
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or persist(self, *args))
+    icps, prices = (spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("icp_master", "price_schedule"))
+    usage, lines = (os.path.join(sf001, f"{name}.parque[t]") for name in ("monthly_consumption", "system_billing_detail"))
+    assert feeds.stream_reconcile(spark, usage, lines, icps, prices, os.path.join(scratch, "stream")).count() > 0
+    assert not [columns for columns in kept if "reading" in columns]
