@@ -28,8 +28,8 @@ LONGEST = 4
 # No UTF-8 text holds this byte: it stands for the end of a piece.
 BREAK = b"\xff"
 PIECES = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + BREAK * 10)
-# Bytes of text whose suffixes a task sorts at once, and that one range holds on average.
-SORTED_BYTES = 8_000_000
+# Bytes of text whose suffixes a task sorts at once, which takes about 70 times as much memory, and that one range holds on average.
+SORTED_BYTES = 1_000_000
 RANGE_BYTES = 8_000_000
 # Suffixes sampled for each range, to set where it ends.
 SAMPLED_PER_RANGE = 50
