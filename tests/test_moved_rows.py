@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import types as T
 
+from tests import fixtures as fx
 from wattaudit.plans import incremental
 from wattaudit.plans.keyed_state import KeyedState
 from wattaudit.sources.csv_io import bag_matches, read_csv, write_csv
+from wattaudit.sources.tables import SYSTEM_BILLING_DETAIL
 from wattaudit.streaming import feeds
 
 NOTES = T.StructType().add("id", "integer").add("note", "string")
@@ -42,8 +45,13 @@ def test_a_large_csv_file_is_read_in_shares_unless_a_text_breaks_a_line(spark, s
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_stored_lines_stay_where_they_are_unless_they_repeat(spark, scratch, sf001, monkeypatch):
-    lines = spark.read.parquet(os.path.join(sf001, "system_billing_detail.parquet")).dropDuplicates(["system_line_id"]).limit(50).persist()
+def _lines(spark, ids):
+    """Made-up billed lines, six to a bill; the other columns are empty."""
+    given = {"system_line_id": lambda i: i, "consumption_id": lambda i: f"bill {i // 6}"}
+    return fx.billed(spark, [tuple(given.get(c, lambda i: None)(i) for c in SYSTEM_BILLING_DETAIL.fieldNames()) for i in ids])
+
+
+def test_stored_lines_stay_where_they_are_unless_they_repeat(spark, scratch, monkeypatch):
     plans, write = [], KeyedState.write
 
     def watched(self, table, rows, *args, **kwargs):
@@ -52,18 +60,22 @@ def test_stored_lines_stay_where_they_are_unless_they_repeat(spark, scratch, sf0
 
     monkeypatch.setattr(KeyedState, "write", watched)
     state = KeyedState(spark, os.path.join(scratch, "state"))
-    incremental.store_lines(state, lines.unionByName(lines.limit(5)), "first")
+    incremental.store_lines(state, _lines(spark, [*range(50), 1, 1, 7]), "first")
     state.commit("first")
     assert "LeftAnti" in plans[0]
-    assert state.received("billed_lines", incremental.SYSTEM_BILLING_DETAIL).count() == 50
-    lines.unpersist()
+    stored = state.received("billed_lines", SYSTEM_BILLING_DETAIL).collect()
+    assert sorted(r.system_line_id for r in stored) == list(range(50))
 
 
-def test_streamed_batches_are_not_kept_in_memory(spark, scratch, sf001, monkeypatch):
+def test_streamed_batches_are_not_kept_in_memory(spark, scratch, monkeypatch):
     kept, frame = [], type(spark.range(1))
     persist = frame.persist
     monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or persist(self, *args))
-    icps, prices = (spark.read.parquet(os.path.join(sf001, f"{name}.parquet")) for name in ("icp_master", "price_schedule"))
-    usage, lines = (os.path.join(sf001, f"{name}.parque[t]") for name in ("monthly_consumption", "system_billing_detail"))
-    assert feeds.stream_reconcile(spark, usage, lines, icps, prices, os.path.join(scratch, "stream")).count() > 0
+    usage, lines = os.path.join(scratch, "usage"), os.path.join(scratch, "lines")
+    reading = fx.reading("ICP1", dt.date(2026, 4, 1), dt.date(2026, 4, 30), (10, 10, 10, 10, 10))
+    fx.usage(spark, [reading]).write.parquet(usage)
+    _lines(spark, range(6)).write.parquet(lines)
+    icps = fx.master(spark, [("ICP1", "RET001", "RES")])
+    bills = feeds.stream_reconcile(spark, usage, lines, icps, fx.tariff(spark), os.path.join(scratch, "stream")).collect()
+    assert {b.consumption_id for b in bills} == {"ICP1-202604", "bill 0"}
     assert not [columns for columns in kept if "reading" in columns]
