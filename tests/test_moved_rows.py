@@ -8,7 +8,7 @@ import os
 from pyspark.sql import types as T
 
 from tests import fixtures as fx
-from wattaudit.plans import incremental
+from wattaudit.plans import incremental, jobs
 from wattaudit.plans.keyed_state import KeyedState
 from wattaudit.sources.csv_io import bag_matches, read_csv, write_csv
 from wattaudit.sources.tables import SYSTEM_BILLING_DETAIL
@@ -79,3 +79,15 @@ def test_streamed_batches_are_not_kept_in_memory(spark, scratch, monkeypatch):
     bills = feeds.stream_reconcile(spark, usage, lines, icps, fx.tariff(spark), os.path.join(scratch, "stream")).collect()
     assert {b.consumption_id for b in bills} == {"ICP1-202604", "bill 0"}
     assert not [columns for columns in kept if "reading" in columns]
+
+
+def test_billed_lines_are_grouped_after_the_move_in_all_partitions(spark, scratch):
+    """Hardly a line repeats, so grouping before the move, or in merged partitions, would only fill memory."""
+    _lines(spark, [*range(60), 1, 1, 7]).write.parquet(os.path.join(scratch, "system_billing_detail.parquet"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for name, bills in (("classify_root_cause", 10),):
+        result = getattr(jobs, name)(spark, scratch)
+        below = result._jdf.queryExecution().executedPlan().toString().rsplit("Exchange ", 1)[1]
+        assert "Aggregate" not in below, name
+        assert f"{partitions}), REPARTITION_BY_NUM" in below, name
+        assert result.count() == bills, name
