@@ -85,7 +85,7 @@ def test_billed_lines_are_grouped_after_the_move_in_all_partitions(spark, scratc
     """Hardly a line repeats, so grouping before the move, or in merged partitions, would only fill memory."""
     _lines(spark, [*range(60), 1, 1, 7]).write.parquet(os.path.join(scratch, "system_billing_detail.parquet"))
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    for name, bills in (("classify_root_cause", 10), ("billed_line_completeness", 10), ("detect_duplicate_lines", 10)):
+    for name, bills in (("classify_root_cause", 10), ("billed_line_completeness", 10), ("detect_duplicate_lines", 10), ("billed_totals", 10)):
         result = getattr(jobs, name)(spark, scratch)
         below = result._jdf.queryExecution().executedPlan().toString().rsplit("Exchange ", 1)[1]
         assert "Aggregate" not in below, name
