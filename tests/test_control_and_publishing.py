@@ -135,3 +135,10 @@ def test_a_rerun_month_without_bills_is_emptied(spark, scratch):
     write_table(rows, path, "billing_month")
     replace_month(rows.where("false"), path, "2026-02")
     assert [r.consumption_id for r in spark.read.schema(rows.schema).parquet(path).collect()] == ["a"]
+
+
+def test_the_control_test_reconciles_its_bills_once(spark, sf001, scratch, monkeypatch):
+    kept, check = [], publish.detected_impact_check
+    monkeypatch.setattr(publish, "detected_impact_check", lambda ledger, recon: kept.append(recon.storageLevel.useMemory) or check(ledger, recon))
+    assert jobs.control_test(spark, sf001, scratch).count() == 5
+    assert kept == [True]

@@ -363,7 +363,7 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
     leave review would test nothing); R06-R08 ask that every defect type is
     recovered with no false positive and no false negative.
     """
-    from wattaudit.operators.scenarios import control_test_frames
+    from wattaudit.operators.scenarios import control_test_frames, score_detection
 
     priced = rating.priced_readings(tables.monthly_consumption, tables.icp_master, tables.price_schedule, rules)
     lines_path = join_path(out_dir, "control_billed_lines")
@@ -376,7 +376,9 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
         rating.expected_bills_from_priced(priced), rating.lines_from_priced(priced), tariffs.tariff_lookup(tables.price_schedule), rules, stored
     )
     ledger = frames["ledger"].persist(StorageLevel.MEMORY_AND_DISK)
-    score = frames["score"].persist(StorageLevel.MEMORY_AND_DISK)
+    # The score and the check of the impacts read what was found on each bill several times.
+    recon = frames["reconciliation"].select("consumption_id", "detected_issue_type", "billing_variance_unrounded").persist(StorageLevel.MEMORY_AND_DISK)
+    score = score_detection(recon, frames["targets"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {
             "billed_lines": lines_path,
@@ -390,7 +392,7 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
         targets = frames["targets"]
         checks = report(
             *built_population_checks(frames["bills"], built, targets),
-            detected_impact_check(ledger, frames["reconciliation"]),
+            detected_impact_check(ledger, recon),
             quality.check_unique(targets, ["consumption_id"], "S04", "Each bill receives at most one defect"),
             quality.check_group_size(targets, ["defect_type"], rules.defects_per_type, "S03", "Defects per type as requested"),
             quality.check_unique(built, ["system_line_id"], "S07", "Billed line ids are unique"),
@@ -410,6 +412,7 @@ def publish_control_test(tables: BillingTables, out_dir: str, rules: AuditRules
     finally:
         ledger.unpersist()
         score.unpersist()
+        recon.unpersist()
 
 
 STAGES = ("tariffs", "inputs", "rating", "reconciliation", "reporting", "sql_parity")
