@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
+from wattaudit.operators import dependencies as dependency_search
 from wattaudit.operators.dated_spans import equal_spans, window_changes
 from wattaudit.operators.dependencies import dependencies
 from wattaudit.operators.table_diff import differing_rows
@@ -51,6 +52,15 @@ def test_dependencies_equal_trying_every_set(spark):
     assert dependencies(table.where("false")).count() == 0
 
 
+def test_sets_within_a_failing_one_are_not_counted(spark, monkeypatch):
+    tried, count = set(), dependency_search._violations
+    monkeypatch.setattr(dependency_search, "_violations", lambda rows, rules: tried.update(len(left) for left, _ in rules) or count(rows, rules))
+    rng = random.Random(5)
+    table = spark.createDataFrame([(i, *(rng.choice("xy") for _ in range(4))) for i in range(200)], "key int, a string, b string, c string, d string")
+    assert {(r.determinant, r.dependent) for r in dependencies(table).collect()} == {("key", c) for c in "abcd"}
+    assert tried == {0, 1, 3, 4}
+
+
 def test_connections_by_span_are_close_to_the_exact_numbers(spark, sf01, scratch):
     got = {(r.retailer_id, r.first_month, r.last_month): r.connections for r in jobs.connections_by_span(spark, sf01, scratch).collect()}
     from wattaudit.operators.master import resolved_master
