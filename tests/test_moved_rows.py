@@ -8,6 +8,7 @@ import os
 from pyspark.sql import types as T
 
 from tests import fixtures as fx
+from wattaudit.operators import billed
 from wattaudit.plans import incremental, jobs
 from wattaudit.plans.keyed_state import KeyedState
 from wattaudit.sources.csv_io import bag_matches, read_csv, write_csv
@@ -91,3 +92,9 @@ def test_billed_lines_are_grouped_after_the_move_in_all_partitions(spark, scratc
         assert "Aggregate" not in below, name
         assert f"{partitions}), REPARTITION_BY_NUM" in below, name
         assert result.count() == bills, name
+
+
+def test_lines_to_reconcile_move_once(spark):
+    bills = billed.billed_bills(_lines(spark, [*range(12), 1, 1, 7]))
+    assert bills._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((b.consumption_id, b.system_line_count) for b in bills.collect()) == [("bill 0", 6), ("bill 1", 6)]
